@@ -32,8 +32,10 @@ SELECT * EXCLUDE (rn) FROM (
   FROM raw_delivery) WHERE rn = 1
 """
 
-_MATCHES_SQL = f"""
-WITH facts AS ({CURRENT_FACTS_SQL}),
+def matches_sql(facts: str) -> str:
+    """SQL for every (fact, active mapping, import registration) match; ``facts`` is a query."""
+    return f"""
+WITH facts AS ({facts}),
 maps AS (SELECT * FROM placement_maps WHERE is_deleted = false)
 SELECT f.*, m.li_code, m.creative_rtb_id, m.vendor, m.date_start, m.date_end, i.report_time_zone AS time_zone
 FROM facts f
@@ -41,16 +43,20 @@ JOIN maps m ON m.vendor_id = CAST(f.placement_id AS VARCHAR) AND f.date BETWEEN
 JOIN import_metadata i ON i.import_record_id = f.import_record_id
 """
 
-CREATIVE_ATTRIBUTION_SQL = f"""
-WITH matches AS ({_MATCHES_SQL})
+
+def creative_attribution_sql(facts: str, by_import: bool = False) -> str:
+    extra = ", import_record_id" if by_import else ""
+    return f"""
+WITH matches AS ({matches_sql(facts)})
 SELECT date, li_code, substr(li_code, 4) AS flight_id, CAST(creative_rtb_id AS VARCHAR) AS creative_id,
-       time_zone, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks
+       time_zone, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks{extra}
 FROM matches x
 WHERE NOT EXISTS (SELECT 1 FROM alignment_conflicts c
                   WHERE c.li_code = x.li_code AND x.date BETWEEN c.date_start AND c.date_end)
-GROUP BY date, li_code, creative_rtb_id, time_zone
+GROUP BY date, li_code, creative_rtb_id, time_zone{extra}
 """
 
+
 FALLBACK_PLACEMENT_DAYS_SQL = """
 WITH cross_codes AS (
   SELECT li_code FROM alignment_conflicts
@@ -65,20 +71,31 @@ FROM placement_maps m JOIN self_days d
 WHERE m.is_deleted = false
 """
 
-FLIGHT_FALLBACK_SQL = f"""
-WITH facts AS ({CURRENT_FACTS_SQL}), days AS ({FALLBACK_PLACEMENT_DAYS_SQL})
+
+def flight_fallback_sql(facts: str, by_import: bool = False) -> str:
+    extra = ", f.import_record_id" if by_import else ""
+    return f"""
+WITH facts AS ({facts}), days AS ({FALLBACK_PLACEMENT_DAYS_SQL})
 SELECT f.date, d.li_code, substr(d.li_code, 4) AS flight_id, CAST(NULL AS VARCHAR) AS creative_id,
-       i.report_time_zone AS time_zone, sum(f.impressions)::BIGINT AS impressions, sum(f.clicks)::BIGINT AS clicks
+       i.report_time_zone AS time_zone, sum(f.impressions)::BIGINT AS impressions,
+       sum(f.clicks)::BIGINT AS clicks{extra}
 FROM facts f
 JOIN days d ON d.vendor_id = CAST(f.placement_id AS VARCHAR) AND d.report_date = f.date
 JOIN import_metadata i ON i.import_record_id = f.import_record_id
-GROUP BY f.date, d.li_code, i.report_time_zone
+GROUP BY f.date, d.li_code, i.report_time_zone{extra}
 """
 
-EXPECTED_DELIVERY_SQL = f"""
-({CREATIVE_ATTRIBUTION_SQL}) UNION ALL ({FLIGHT_FALLBACK_SQL})
+
+def expected_delivery_sql(facts: str, by_import: bool = False) -> str:
+    return f"""
+({creative_attribution_sql(facts, by_import)}) UNION ALL ({flight_fallback_sql(facts, by_import)})
 """
 
+
+CREATIVE_ATTRIBUTION_SQL = creative_attribution_sql(CURRENT_FACTS_SQL)
+FLIGHT_FALLBACK_SQL = flight_fallback_sql(CURRENT_FACTS_SQL)
+EXPECTED_DELIVERY_SQL = expected_delivery_sql(CURRENT_FACTS_SQL)
+
 TEMPORAL_MAPPING_JOIN_SQL = f"""
 WITH facts AS ({CURRENT_FACTS_SQL})
 SELECT f.import_record_id, f.ad_id, f.placement_id, f.campaign_id, f.date, f.impressions, f.clicks,
@@ -280,3 +297,13 @@ __all__ = [
     "flight_fallback",
     "expected_delivery",
 ]
+
+CONFLICT_WITHHELD_DELIVERY_SQL = f"""
+WITH matches AS ({matches_sql(CURRENT_FACTS_SQL)})
+SELECT date, li_code, time_zone, count(*) AS matches, sum(impressions)::BIGINT AS impressions,
+       sum(clicks)::BIGINT AS clicks
+FROM matches x
+WHERE EXISTS (SELECT 1 FROM alignment_conflicts c
+              WHERE c.li_code = x.li_code AND x.date BETWEEN c.date_start AND c.date_end)
+GROUP BY date, li_code, time_zone
+"""
