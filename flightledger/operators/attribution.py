@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from flightledger.functions.columns import covers, flight_from_code, id_text, is_active, placement_id_of
 from flightledger.operators.conflicts import drop_withheld, fallback_codes, keep_withheld, self_conflicts
 from flightledger.operators.facts import current_facts, facts_of_imports, placement_day_totals
-from flightledger.sources.schemas import EXPECTED_COLUMNS
 from flightledger.sources.tables import DeliveryInputs
 
 CURRENT_FACTS_SQL = """
@@ -289,15 +288,6 @@ def expected_flight_day_totals(inputs: DeliveryInputs) -> DataFrame:
     )
 
 
-__all__ = [
-    "EXPECTED_COLUMNS",
-    "active_mappings",
-    "attributable_mappings",
-    "creative_attribution",
-    "flight_fallback",
-    "expected_delivery",
-]
-
 CONFLICT_WITHHELD_DELIVERY_SQL = f"""
 WITH matches AS ({matches_sql(CURRENT_FACTS_SQL)})
 SELECT date, li_code, time_zone, count(*) AS matches, sum(impressions)::BIGINT AS impressions,

@@ -96,7 +96,7 @@ def affected_flights(inputs: DeliveryInputs, requests: DataFrame) -> DataFrame:
     """Per valid request, the flights its refresh touches and whether it may tombstone."""
     kind = F.col("processing_id_type")
     pid = F.col("processing_id")
-    base = requests.select("sequence_number", "processing_id_type", "processing_id")
+    base = cut_lineage(requests.select("sequence_number", "processing_id_type", "processing_id"))
     li = base.where(kind == "li_code").withColumn("flight_id", flight_from_code(pid))
     fl = base.where(kind == "flight_id").withColumn("flight_id", pid)
     imp = base.where(kind == "import_id").withColumn("import_record_id", pid.try_cast("bigint"))
@@ -118,7 +118,7 @@ def empty_scope_triggers(inputs: DeliveryInputs, requests: DataFrame) -> DataFra
     """Valid requests whose scope yields no expected rows, with the effect that has."""
     kind = F.col("processing_id_type")
     pid = F.col("processing_id")
-    base = requests.select("sequence_number", "processing_id_type", "processing_id")
+    base = cut_lineage(requests.select("sequence_number", "processing_id_type", "processing_id"))
     li = base.where(kind == "li_code")
     fl = base.where(kind == "flight_id")
     imp = base.where(kind == "import_id").withColumn("import_record_id", pid.try_cast("bigint"))
