@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightledger.operators import attribution, audits, conflicts, reconcile, report_stats, temporal, triggers
 from flightledger.plans import batch, refresh
-from flightledger.session import new_run_dir
+from flightledger.session import cut_lineage, new_run_dir
 from flightledger.sources import loaders, schemas
 from flightledger.sources.sinks import ReportTable, write_table
 from flightledger.sources.tables import load_inputs, read_report, read_table, read_trigger_events, table_path
@@ -173,8 +173,9 @@ def date_spine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report_and_expected(spark: SparkSession, root: str):
+    """Inputs, the report, and the expected rows staged once for the joins that compare them."""
     inputs = load_inputs(spark, root)
-    return inputs, read_report(spark, root), attribution.expected_delivery(inputs)
+    return inputs, read_report(spark, root), cut_lineage(attribution.expected_delivery(inputs))
 
 
 def stale_report_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ requests by that number (as text; all are 56-digit decimals).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightledger.functions.columns import id_text
@@ -58,19 +58,33 @@ def decode_triggers(events: DataFrame) -> DataFrame:
     )
 
 
+def _once_per_record(recs: DataFrame, keep, fields: list[str], count_as: str | None = None) -> DataFrame:
+    """Records for which ``keep`` holds, once per sequence number, from their earliest delivery.
+
+    Selection is a conditional aggregate rather than a filter: a filter on the
+    decode result would be pushed below the staged decode projections and
+    inline the whole decode chain into one predicate.
+    """
+    at = F.when(keep, F.col("received_at"))
+    aggs = [
+        F.min_by(F.struct(*fields), at).alias("_r"),
+        F.min(at).alias("first_received_at"),
+        F.count_if(keep).alias("_kept"),
+    ]
+    if count_as:
+        aggs.append(F.count_distinct("invocation_id").alias(count_as))
+    out = recs.groupBy("sequence_number").agg(*aggs).where(F.col("_kept") > 0)
+    cols = ["sequence_number", *[f"_r.{f}" for f in fields]]
+    if count_as:
+        cols.append(count_as)
+    return out.select(*cols, "first_received_at")
+
+
 def trigger_rejects(events: DataFrame) -> DataFrame:
     """Quarantine list: rejected records once per sequence number, with delivery counts."""
     recs = decoded_records(events)
-    deliveries = recs.groupBy("sequence_number").agg(
-        F.count_distinct("invocation_id").alias("deliveries"), F.min("received_at").alias("first_received_at")
-    )
-    rejected = (
-        recs.where(F.col("reject_reason").isNotNull())
-        .groupBy("sequence_number")
-        .agg(F.min_by(F.struct("partition_key", "data", "reject_reason"), "received_at").alias("_r"))
-    )
-    return rejected.join(deliveries, "sequence_number").select(
-        "sequence_number", "_r.partition_key", "_r.data", "_r.reject_reason", "deliveries", "first_received_at"
+    return _once_per_record(
+        recs, F.col("reject_reason").isNotNull(), ["partition_key", "data", "reject_reason"], count_as="deliveries"
     )
 
 
@@ -100,11 +114,8 @@ def trigger_batch_outcome(events: DataFrame) -> DataFrame:
 
 def valid_requests(events: DataFrame) -> DataFrame:
     """Accepted requests once per sequence number, with their first arrival."""
-    recs = decoded_records(events).where(F.col("reject_reason").isNull())
-    return recs.groupBy("sequence_number").agg(
-        F.min_by(F.struct("processing_id_type", "processing_id"), "received_at").alias("_r"),
-        F.min("received_at").alias("first_received_at"),
-    ).select("sequence_number", "_r.processing_id_type", "_r.processing_id", "first_received_at")
+    recs = decoded_records(events)
+    return _once_per_record(recs, F.col("reject_reason").isNull(), ["processing_id_type", "processing_id"])
 
 
 def applied_if_stop(events: DataFrame) -> DataFrame:
@@ -114,17 +125,11 @@ def applied_if_stop(events: DataFrame) -> DataFrame:
     before that invocation's first rejected record.
     """
     recs = decoded_records(events)
-    first_bad = recs.groupBy("invocation_id").agg(
-        F.min(F.when(F.col("reject_reason").isNotNull(), F.col("position"))).alias("_cut")
-    )
-    kept = (
-        recs.join(first_bad, "invocation_id")
-        .where(F.col("reject_reason").isNull() & (F.col("_cut").isNull() | (F.col("position") < F.col("_cut"))))
-    )
-    return kept.groupBy("sequence_number").agg(
-        F.min_by(F.struct("processing_id_type", "processing_id"), "received_at").alias("_r"),
-        F.min("received_at").alias("first_received_at"),
-    ).select("sequence_number", "_r.processing_id_type", "_r.processing_id", "first_received_at")
+    cut = Window.partitionBy("invocation_id")
+    first_bad = F.min(F.when(F.col("reject_reason").isNotNull(), F.col("position"))).over(cut)
+    marked = recs.withColumn("_cut", first_bad)
+    keep = F.col("reject_reason").isNull() & (F.col("_cut").isNull() | (F.col("position") < F.col("_cut")))
+    return _once_per_record(marked, keep, ["processing_id_type", "processing_id"])
 
 
 def latest_pending_triggers(events: DataFrame) -> DataFrame:

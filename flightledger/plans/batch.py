@@ -53,7 +53,7 @@ def request_effects(inputs: DeliveryInputs, requests: DataFrame) -> tuple[DataFr
     )
 
     codes = li.select("li_code").unionByName(codes_of_flights(inputs.placement_maps, fl))
-    by_code = expected_delivery(scope_to_codes(inputs, codes))
+    by_code = cut_lineage(expected_delivery(scope_to_codes(inputs, codes)))
     cols = [*MATCH_KEY, "impressions", "clicks", "_seq", "_at"]
     w_li = by_code.join(li, "li_code").select(*cols)
     w_fl = by_code.join(fl, "flight_id").select(*cols)
@@ -126,7 +126,7 @@ def empty_scope_triggers(inputs: DeliveryInputs, requests: DataFrame) -> DataFra
     codes = li.select(F.col("processing_id").alias("li_code")).unionByName(
         codes_of_flights(inputs.placement_maps, fl.select(F.col("processing_id").alias("flight_id")))
     )
-    by_code = expected_delivery(scope_to_codes(inputs, codes)).select("li_code", "flight_id").distinct()
+    by_code = cut_lineage(expected_delivery(scope_to_codes(inputs, codes)).select("li_code", "flight_id").distinct())
     ids = imp.select("import_record_id").distinct()
     by_import = (
         expected_delivery(scope_to_imports(inputs, ids), by_import=True).select("import_record_id").distinct()

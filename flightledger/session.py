@@ -32,12 +32,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
+    """Write ``df`` once as Parquet in the shared checkpoint folder and continue from the copy.
 
-    Used for small frames that many branches of one plan share (decoded
-    requests, for instance), so the optimizer sees a scan instead of
-    re-planning the whole decode in every branch, and a lost executor does
-    not recompute it.
+    Used for frames that many branches of one plan share (decoded requests,
+    the writes of a refresh), so the optimizer sees a scan instead of
+    re-planning the whole computation in every branch, and a lost executor
+    re-reads the copy instead of recomputing it. One write job computes the
+    frame exactly once (an eager ``checkpoint()`` would run it twice).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "cut", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from flightledger.sources import schemas
 
 # Hash buckets of the report; each holds the rows of about 1/N of the flights.
-DEFAULT_REPORT_BUCKETS = 64
+# Size it so a bucket stays near a gigabyte: a refresh rewrites whole buckets.
+DEFAULT_REPORT_BUCKETS = 32
 _DONE = "_SUCCESS"
 
 
@@ -78,8 +79,11 @@ class ReportTable:
         return self.spark.read.schema(schema).parquet(self.path).select(*schemas.REPORT_COLUMNS)
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.select(*schemas.REPORT_COLUMNS).withColumn(
-            "flight_bucket", flight_bucket(F.col("flight_id"), self.buckets)
+        """Rows with their bucket, shuffled so each bucket is written by one task (one file)."""
+        return (
+            df.select(*schemas.REPORT_COLUMNS)
+            .withColumn("flight_bucket", flight_bucket(F.col("flight_id"), self.buckets))
+            .repartition("flight_bucket")
         )
 
     def create(self, report: DataFrame) -> None:

@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flightledger.functions.columns import flight_from_code
-from flightledger.operators.triggers import applied_if_stop, decoded_records, trigger_batch_outcome, valid_requests
+from flightledger.operators.triggers import applied_if_stop, trigger_batch_outcome, trigger_rejects, valid_requests
 from flightledger.plans.batch import affected_flights, apply_requests
 from flightledger.plans.refresh import refresh_time
-from flightledger.sources.sinks import ReportTable, flight_bucket, is_complete
+from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable, flight_bucket, is_complete
 from flightledger.sources.tables import load_inputs, read_report
 from flightledger.streaming.sources import stream_table
 from flightledger.streaming.state import batch_refresh_time, read_batches, write_batch
@@ -57,11 +57,7 @@ QUARANTINE = T.StructType(
 
 def quarantined_records(events: DataFrame) -> DataFrame:
     """Rejected records of ``events``, once per sequence number, with their first arrival."""
-    recs = decoded_records(events).where(F.col("reject_reason").isNotNull())
-    return recs.groupBy("sequence_number").agg(
-        F.min_by(F.struct("partition_key", "data", "reject_reason"), "received_at").alias("_r"),
-        F.min("received_at").alias("first_received_at"),
-    ).select("sequence_number", "_r.partition_key", "_r.data", "_r.reject_reason", "first_received_at")
+    return trigger_rejects(events).drop("deliveries")
 
 
 @dataclass
@@ -76,7 +72,7 @@ class RefreshStream:
     tables_root: str
     state_dir: str
     on_error: str = "skip"
-    buckets: int = 64
+    buckets: int = DEFAULT_REPORT_BUCKETS
 
     def __post_init__(self) -> None:
         if self.on_error not in ("skip", "stop"):
