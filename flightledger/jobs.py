@@ -406,3 +406,14 @@ def stream_import_triggers(spark: SparkSession, root: str, state_dir: str | None
 
     return ImportRequestPublisher(spark, root, _out(spark, state_dir, "stream_import_triggers")).run_until_caught_up()
 
+
+
+# Further audits -------------------------------------------------------------
+
+
+def out_of_placement_run_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return audits.out_of_placement_run_delivery(read_table(spark, root, "raw_delivery"))
+
+
+def time_zone_label_issues(spark: SparkSession, root: str) -> DataFrame:
+    return audits.time_zone_label_issues(read_table(spark, root, "import_metadata"))

@@ -335,3 +335,75 @@ def out_of_window_delivery(raw: DataFrame, imports: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("date") > F.col("we"), F.col("c")).otherwise(0)).alias("n_after"),
     )
 
+
+
+OUT_OF_PLACEMENT_RUN_DELIVERY_SQL = f"""
+SELECT placement_id, count(*) AS n_facts,
+       count(*) FILTER (WHERE date < placement_start_date) AS n_before,
+       count(*) FILTER (WHERE date > placement_end_date) AS n_after,
+       sum(impressions)::BIGINT AS impressions
+FROM ({CURRENT_FACTS_SQL}) f
+WHERE date < placement_start_date OR date > placement_end_date
+GROUP BY placement_id
+"""
+
+TIME_ZONE_LABEL_ISSUES_SQL = """
+SELECT report_time_zone,
+       CASE WHEN report_time_zone IS NULL THEN 'null'
+            WHEN report_time_zone <> trim(report_time_zone, E' \\t\\n\\r') THEN 'padded'
+            WHEN report_time_zone = 'Unknown/Local' THEN 'unknown'
+            ELSE 'lower_case' END AS issue,
+       count(*) AS n_registrations, count(DISTINCT import_record_id) AS n_imports
+FROM import_metadata
+WHERE report_time_zone IS NULL OR report_time_zone <> trim(report_time_zone, E' \\t\\n\\r')
+   OR report_time_zone = 'Unknown/Local'
+   OR (report_time_zone = lower(report_time_zone) AND regexp_matches(report_time_zone, '[a-z]'))
+GROUP BY report_time_zone
+"""
+
+
+def out_of_placement_run_delivery(raw: DataFrame) -> DataFrame:
+    """Current facts dated before their placement's start or after its end, per placement.
+
+    Such rows are still attributed when a mapping covers the day; the audit
+    shows how much delivery falls outside the booked run. Null run dates never
+    count as outside.
+    """
+    facts = current_facts(
+        raw, ["import_record_id", "placement_start_date", "placement_end_date", "impressions"]
+    )
+    before = F.col("date") < F.col("placement_start_date")
+    after = F.col("date") > F.col("placement_end_date")
+    return (
+        facts.where(before | after)
+        .groupBy("placement_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_facts"),
+            F.count_if(before).alias("n_before"),
+            F.count_if(after).alias("n_after"),
+            F.sum("impressions").alias("impressions"),
+        )
+    )
+
+
+def time_zone_label_issues(imports: DataFrame) -> DataFrame:
+    """Zone labels that split one zone's report rows: null, padded, unknown or lower-case labels.
+
+    The zone is an opaque grouping label, so 'Europe/London ' and
+    'europe/london' report apart from 'Europe/London'.
+    """
+    tz = F.col("report_time_zone")
+    padded = tz != F.trim(tz, F.lit(" \t\n\r"))
+    lower = (tz == F.lower(tz)) & tz.rlike("[a-z]")
+    issue = (
+        F.when(tz.isNull(), "null")
+        .when(padded, "padded")
+        .when(tz == "Unknown/Local", "unknown")
+        .when(lower, "lower_case")
+    )
+    return (
+        imports.withColumn("issue", issue)
+        .where(F.col("issue").isNotNull())
+        .groupBy("report_time_zone", "issue")
+        .agg(F.count(F.lit(1)).alias("n_registrations"), F.count_distinct("import_record_id").alias("n_imports"))
+    )

@@ -57,6 +57,8 @@ CASES = {
     "report_provider_split": (jobs.report_provider_split, report_stats.REPORT_PROVIDER_SPLIT_SQL),
     "read_trigger_records": (jobs.read_trigger_records, triggers.READ_TRIGGER_RECORDS_SQL),
     "redelivered_trigger_records": (jobs.redelivered_trigger_records, triggers.REDELIVERED_TRIGGER_RECORDS_SQL),
+    "out_of_placement_run_delivery": (jobs.out_of_placement_run_delivery, audits.OUT_OF_PLACEMENT_RUN_DELIVERY_SQL),
+    "time_zone_label_issues": (jobs.time_zone_label_issues, audits.TIME_ZONE_LABEL_ISSUES_SQL),
 }
 
 REFRESHES = {
