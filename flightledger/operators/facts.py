@@ -44,13 +44,20 @@ def facts_of_imports(facts: DataFrame, import_ids: DataFrame | None) -> DataFram
 
 
 def keys_held_by_imports(raw: DataFrame, import_ids: DataFrame) -> DataFrame:
-    """Raw rows of every fact key that one of ``import_ids`` holds.
+    """Raw rows on the placement-days that one of ``import_ids`` delivers on.
 
-    Deduping only these keys gives exactly the current facts an import
-    refresh can see, without deduping the whole table.
+    Every fact key an import holds lies on one of its placement-days, and
+    placement and day are key columns, so deduping only these rows gives
+    exactly the current facts an import refresh can see. Placement-days are
+    far fewer than ad-level keys, so adaptive execution can broadcast them
+    and the cut happens before any shuffle of the fact table.
     """
-    keys = raw.join(import_ids.select("import_record_id"), "import_record_id", "left_semi").select(*FACT_KEY)
-    return raw.join(keys.distinct(), FACT_KEY, "left_semi")
+    days = (
+        raw.join(import_ids.select("import_record_id"), "import_record_id", "left_semi")
+        .select("placement_id", "date")
+        .distinct()
+    )
+    return raw.join(days, ["placement_id", "date"], "left_semi")
 
 
 def placement_day_totals(facts: DataFrame) -> DataFrame:

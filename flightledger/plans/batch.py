@@ -142,3 +142,28 @@ def empty_scope_triggers(inputs: DeliveryInputs, requests: DataFrame) -> DataFra
         .unionByName(im_empty.withColumn("effect", F.lit("no_op")))
         .select("sequence_number", "processing_id_type", "processing_id", "effect")
     )
+
+
+def reachable_flights(inputs: DeliveryInputs, requests: DataFrame) -> DataFrame:
+    """Every flight a request's refresh may write or tombstone, possibly a few more.
+
+    Line-item and flight requests name their flight; an import request may
+    reach the flights of any active mapping on a placement its rows deliver
+    on. The superset is cheap (no attribution) and is enough to choose which
+    report buckets to recompute, since recomputing an untouched flight gives
+    back its current rows.
+    """
+    from flightledger.operators.attribution import attributable_mappings
+
+    kind = F.col("processing_id_type")
+    pid = F.col("processing_id")
+    named = requests.where(kind != "import_id").select(
+        F.when(kind == "li_code", flight_from_code(pid)).otherwise(pid).alias("flight_id")
+    )
+    ids = requests.where(kind == "import_id").select(pid.try_cast("bigint").alias("import_record_id"))
+    placements = (
+        inputs.raw_delivery.join(ids, "import_record_id", "left_semi").select("placement_id").distinct()
+    )
+    mapped = attributable_mappings(inputs.placement_maps).join(placements, "placement_id", "left_semi")
+    via_imports = mapped.select(flight_from_code(F.col("li_code")).alias("flight_id"))
+    return named.unionByName(via_imports).distinct()

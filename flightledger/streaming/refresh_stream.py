@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightledger.functions.columns import flight_from_code
 from flightledger.operators.triggers import applied_if_stop, trigger_batch_outcome, trigger_rejects, valid_requests
-from flightledger.plans.batch import affected_flights, apply_requests
+from flightledger.plans.batch import apply_requests, reachable_flights
 from flightledger.plans.refresh import refresh_time
 from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable, flight_bucket, is_complete
 from flightledger.sources.tables import load_inputs, read_report
@@ -123,7 +123,7 @@ class RefreshStream:
         if new.isEmpty():
             return
         inputs = load_inputs(spark, self.tables_root)
-        touched_flights = affected_flights(inputs, new).select("flight_id")
+        touched_flights = reachable_flights(inputs, new)
         touched = self.table.touched(touched_flights)
 
         log = read_batches(spark, self.state_dir, "requests", REQUEST_LOG).where(
