@@ -44,3 +44,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = os.path.join(shared_dir(spark), "cut", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Session settings the jobs are designed for on a large cluster. Adaptive
+# execution picks broadcast joins from runtime sizes (never from estimates),
+# splits skewed shuffle partitions of sort-merge joins, and coalesces small
+# shuffle partitions after each stage.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set :data:`RECOMMENDED_CONF` on ``spark`` where the session has not set the key itself."""
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
