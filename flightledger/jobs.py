@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightledger.operators import attribution, audits, conflicts, reconcile, report_stats, temporal, triggers
 from flightledger.plans import batch, refresh
+from flightledger.plans.in_place import refresh_in_place
 from flightledger.session import cut_lineage, new_run_dir
 from flightledger.sources import loaders, schemas
 from flightledger.sources.sinks import ReportTable, write_table
@@ -293,30 +295,62 @@ def _write_refresh(spark: SparkSession, result: refresh.RefreshResult, out: str,
     return table.read()
 
 
+def _in_place(spark: SparkSession, table: str, reachable: DataFrame, fn, job: str) -> DataFrame:
+    """Refresh an existing bucketed report table at ``table``, rewriting only reachable buckets."""
+    report = ReportTable(spark, table)
+    refresh_in_place(report, reachable, fn, os.path.join(new_run_dir(spark, job), "staging"))
+    return report.read()
+
+
+def _one_request(spark: SparkSession, kind: str, pid: str) -> DataFrame:
+    return spark.createDataFrame([("0", kind, pid)], "sequence_number string, processing_id_type string, processing_id string")
+
+
 def refresh_line_item(
     spark: SparkSession, root: str, li_code: str = SITEWIDE_LINE_ITEM, out: str | None = None,
-    as_of: dt.datetime | None = None,
+    as_of: dt.datetime | None = None, table: str | None = None,
 ) -> DataFrame:
-    res = refresh.refresh_line_item(load_inputs(spark, root), read_report(spark, root), li_code, as_of)
+    """Recompute one line item and merge it into the report.
+
+    Without ``table`` the merged report is written as a new table under
+    ``out``; with ``table`` (an existing bucketed report) only the flight's
+    bucket is rewritten in place.
+    """
+    inputs = load_inputs(spark, root)
+    if table:
+        flights = spark.createDataFrame([(li_code[3:],)], "flight_id string")
+        fn = partial(refresh.refresh_line_item, inputs, li_code=li_code, as_of=as_of)
+        return _in_place(spark, table, flights, fn, "refresh_line_item")
+    res = refresh.refresh_line_item(inputs, read_report(spark, root), li_code, as_of)
     return _write_refresh(spark, res, _out(spark, out, "refresh_line_item"), True)
 
 
 def refresh_flight(
     spark: SparkSession, root: str, flight_id: str = SITEWIDE_FLIGHT, out: str | None = None,
-    as_of: dt.datetime | None = None,
+    as_of: dt.datetime | None = None, table: str | None = None,
 ) -> DataFrame:
-    res = refresh.refresh_flight(load_inputs(spark, root), read_report(spark, root), flight_id, as_of)
+    """Recompute one flight across its codes and merge it (in place when ``table`` is given)."""
+    inputs = load_inputs(spark, root)
+    if table:
+        flights = spark.createDataFrame([(flight_id,)], "flight_id string")
+        fn = partial(refresh.refresh_flight, inputs, flight_id=flight_id, as_of=as_of)
+        return _in_place(spark, table, flights, fn, "refresh_flight")
+    res = refresh.refresh_flight(inputs, read_report(spark, root), flight_id, as_of)
     return _write_refresh(spark, res, _out(spark, out, "refresh_flight"), True)
 
 
 def refresh_import(
     spark: SparkSession, root: str, import_record_id: int | None = None, out: str | None = None,
-    as_of: dt.datetime | None = None,
+    as_of: dt.datetime | None = None, table: str | None = None,
 ) -> DataFrame:
-    """Refresh one import (default: the smallest registered import id)."""
+    """Refresh one import (default: the smallest registered import id), in place when ``table`` is given."""
     inputs = load_inputs(spark, root)
     if import_record_id is None:
         import_record_id = refresh.smallest_import(inputs.import_metadata)
+    if table:
+        flights = batch.reachable_flights(inputs, _one_request(spark, "import_id", str(import_record_id)))
+        fn = partial(refresh.refresh_import, inputs, import_record_id=import_record_id, as_of=as_of)
+        return _in_place(spark, table, flights, fn, "refresh_import")
     res = refresh.refresh_import(inputs, read_report(spark, root), import_record_id, as_of)
     return _write_refresh(spark, res, _out(spark, out, "refresh_import"), False)
 
@@ -343,12 +377,27 @@ def refresh_all_imports(spark: SparkSession, root: str, out: str | None = None,
     return _write_refresh(spark, res, _out(spark, out, "refresh_all_imports"), False)
 
 
-def batch_apply_triggers(spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
-    """Decode the trigger table, quarantine rejects, and apply the valid requests in order."""
+def batch_apply_triggers(
+    spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Decode the trigger table, quarantine rejects, and apply the valid requests in order.
+
+    With ``table`` (an existing bucketed report) only the buckets the requests
+    can reach are rewritten in place.
+    """
     out = _out(spark, out, "batch_apply_triggers")
     events = read_trigger_events(spark, root)
     triggers.trigger_rejects(events).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    res = batch.batch_apply_triggers(load_inputs(spark, root), read_report(spark, root), events, as_of)
+    inputs = load_inputs(spark, root)
+    if table:
+        requests = cut_lineage(triggers.valid_requests(events))
+        at = refresh.refresh_time(as_of)
+        fn = partial(batch.apply_requests, inputs, requests=requests, at=at)
+        report = ReportTable(spark, table)
+        refresh_in_place(report, batch.reachable_flights(inputs, requests), fn, os.path.join(out, "staging"))
+        return report.read()
+    res = batch.batch_apply_triggers(inputs, read_report(spark, root), events, as_of)
     return _write_refresh(spark, res, out, True)
 
 
