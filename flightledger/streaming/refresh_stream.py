@@ -123,19 +123,34 @@ class RefreshStream:
         if new.isEmpty():
             return
         inputs = load_inputs(spark, self.tables_root)
-        touched_flights = reachable_flights(inputs, new)
-        touched = self.table.touched(touched_flights)
-
-        log = read_batches(spark, self.state_dir, "requests", REQUEST_LOG).where(
-            F.col("batch_id") <= F.lit(batch_id)
-        )
-        kind = F.col("processing_id_type")
-        flight = F.when(kind == "li_code", flight_from_code(F.col("processing_id"))).otherwise(F.col("processing_id"))
-        reaching = log.where((kind == "import_id") | flight_bucket(flight, self.buckets).isin(touched))
-        merged = apply_requests(inputs, self.base.rows_of_buckets(touched), reaching.drop("batch_id")).report
-        in_touched = self.table.in_buckets(merged, touched)
+        touched = self.table.touched(reachable_flights(inputs, new))
         staging = os.path.join(self.state_dir, "staging", f"batch_id={batch_id}")
-        self.table.replace_buckets(in_touched, staging)
+
+        if self._arrived_in_order(earlier, new):
+            # Every new request comes after all logged ones: applying just them to
+            # the current report is the same as replaying the whole log.
+            start, requests = self.table, new
+        else:
+            # A late request: recompute the touched buckets from the starting
+            # report with every logged request that reaches them, in order.
+            log = read_batches(spark, self.state_dir, "requests", REQUEST_LOG).where(
+                F.col("batch_id") <= F.lit(batch_id)
+            )
+            kind = F.col("processing_id_type")
+            flight = F.when(kind == "li_code", flight_from_code(F.col("processing_id"))).otherwise(
+                F.col("processing_id")
+            )
+            start = self.base
+            requests = log.where((kind == "import_id") | flight_bucket(flight, self.buckets).isin(touched))
+        merged = apply_requests(inputs, start.rows_of_buckets(touched), requests.drop("batch_id")).report
+        self.table.replace_buckets(self.table.in_buckets(merged, touched), staging)
+
+    @staticmethod
+    def _arrived_in_order(earlier: DataFrame, new: DataFrame) -> bool:
+        """Whether every new sequence number exceeds every logged one (two scalars)."""
+        last = earlier.agg(F.max("sequence_number")).first()[0]
+        first = new.agg(F.min("sequence_number")).first()[0]
+        return last is None or first > last
 
     def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
         self.initialise()

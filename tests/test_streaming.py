@@ -91,6 +91,20 @@ def test_stream_with_late_records_and_a_restart_equals_batch(spark, stream_table
     assert _rows(again, REPORT_COLUMNS) == before
 
 
+def test_stream_in_stream_order_applies_each_batch_incrementally(spark, scratch):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = os.path.join(scratch, "tables")
+    os.makedirs(root)
+    for t in INPUTS:
+        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(root, f"{t}.parquet"))
+    events = pq.read_table(os.path.join(src, "trigger_events.parquet"))
+    ordered = os.path.join(scratch, "ordered.parquet")
+    pq.write_table(events.sort_by("received_at"), ordered)
+    _split_table(ordered, os.path.join(root, "trigger_events.parquet"), 3, order=[0, 1, 2])
+    final = RefreshStream(spark, root, os.path.join(scratch, "state")).run_until_caught_up(max_files_per_trigger=1)
+    assert _rows(final, NO_TIME) == _model(src)
+
+
 def test_stop_on_error_stream_applies_records_before_the_first_reject(spark, stream_tables, scratch):
     src, root, staged = stream_tables
     _release(staged, root, 4)
