@@ -285,12 +285,17 @@ def backfill_import_triggers(spark: SparkSession, root: str) -> DataFrame:
 # Refreshes that write the report ---------------------------------------------
 
 
-def _write_refresh(spark: SparkSession, result: refresh.RefreshResult, out: str, with_tombstones: bool) -> DataFrame:
-    """Write the merged report, the change feed and the rejected refreshes under ``out``."""
+def _write_refresh(spark: SparkSession, result: refresh.RefreshResult, out: str, feed: str | None) -> DataFrame:
+    """Write the merged report and the rejected refreshes under ``out``, and the change feed if asked.
+
+    ``feed`` is ``'all'`` (tombstoned keys and written rows), ``'written'``
+    (written rows only) or None.
+    """
     table = ReportTable(spark, os.path.join(out, "report"))
     table.create(result.report)
-    changes = result.merge.changes() if with_tombstones else result.merge.written
-    changes.write.mode("overwrite").parquet(os.path.join(out, "changes"))
+    if feed is not None:
+        changes = result.merge.changes() if feed == "all" else result.merge.written
+        changes.write.mode("overwrite").parquet(os.path.join(out, "changes"))
     result.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
     return table.read()
 
@@ -322,7 +327,7 @@ def refresh_line_item(
         fn = partial(refresh.refresh_line_item, inputs, li_code=li_code, as_of=as_of)
         return _in_place(spark, table, flights, fn, "refresh_line_item")
     res = refresh.refresh_line_item(inputs, read_report(spark, root), li_code, as_of)
-    return _write_refresh(spark, res, _out(spark, out, "refresh_line_item"), True)
+    return _write_refresh(spark, res, _out(spark, out, "refresh_line_item"), "all")
 
 
 def refresh_flight(
@@ -336,7 +341,7 @@ def refresh_flight(
         fn = partial(refresh.refresh_flight, inputs, flight_id=flight_id, as_of=as_of)
         return _in_place(spark, table, flights, fn, "refresh_flight")
     res = refresh.refresh_flight(inputs, read_report(spark, root), flight_id, as_of)
-    return _write_refresh(spark, res, _out(spark, out, "refresh_flight"), True)
+    return _write_refresh(spark, res, _out(spark, out, "refresh_flight"), "all")
 
 
 def refresh_import(
@@ -352,14 +357,14 @@ def refresh_import(
         fn = partial(refresh.refresh_import, inputs, import_record_id=import_record_id, as_of=as_of)
         return _in_place(spark, table, flights, fn, "refresh_import")
     res = refresh.refresh_import(inputs, read_report(spark, root), import_record_id, as_of)
-    return _write_refresh(spark, res, _out(spark, out, "refresh_import"), False)
+    return _write_refresh(spark, res, _out(spark, out, "refresh_import"), "written")
 
 
 def rebuild_report_all_flights(
     spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None
 ) -> DataFrame:
     res = refresh.rebuild_all_flights(load_inputs(spark, root), read_report(spark, root), as_of)
-    return _write_refresh(spark, res, _out(spark, out, "rebuild_report_all_flights"), True)
+    return _write_refresh(spark, res, _out(spark, out, "rebuild_report_all_flights"), "all")
 
 
 def report_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -369,12 +374,12 @@ def report_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = N
 
 def reconcile_report(spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     res = refresh.reconcile_report(load_inputs(spark, root), read_report(spark, root), as_of)
-    return _write_refresh(spark, res, _out(spark, out, "reconcile_report"), False)
+    return _write_refresh(spark, res, _out(spark, out, "reconcile_report"), None)
 
 
 def refresh_all_imports(spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     res = refresh.refresh_all_imports(load_inputs(spark, root), read_report(spark, root), as_of)
-    return _write_refresh(spark, res, _out(spark, out, "refresh_all_imports"), False)
+    return _write_refresh(spark, res, _out(spark, out, "refresh_all_imports"), None)
 
 
 def batch_apply_triggers(
@@ -387,18 +392,18 @@ def batch_apply_triggers(
     can reach are rewritten in place.
     """
     out = _out(spark, out, "batch_apply_triggers")
-    events = read_trigger_events(spark, root)
-    triggers.trigger_rejects(events).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    records = cut_lineage(triggers.decoded_records(read_trigger_events(spark, root)))
+    triggers.rejects_of(records).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    requests = triggers.requests_of(records)
     inputs = load_inputs(spark, root)
+    at = refresh.refresh_time(as_of)
     if table:
-        requests = cut_lineage(triggers.valid_requests(events))
-        at = refresh.refresh_time(as_of)
-        fn = partial(batch.apply_requests, inputs, requests=requests, at=at)
+        fn = partial(batch.apply_requests, inputs, requests=cut_lineage(requests), at=at)
         report = ReportTable(spark, table)
         refresh_in_place(report, batch.reachable_flights(inputs, requests), fn, os.path.join(out, "staging"))
         return report.read()
-    res = batch.batch_apply_triggers(inputs, read_report(spark, root), events, as_of)
-    return _write_refresh(spark, res, out, True)
+    res = batch.apply_requests(inputs, read_report(spark, root), requests, at)
+    return _write_refresh(spark, res, out, None)
 
 
 # Load jobs -------------------------------------------------------------------

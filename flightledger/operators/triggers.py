@@ -80,14 +80,18 @@ def _once_per_record(recs: DataFrame, keep, fields: list[str], count_as: str | N
     return out.select(*cols, "first_received_at")
 
 
-def trigger_rejects(events: DataFrame) -> DataFrame:
-    """Quarantine list: rejected records once per sequence number, with delivery counts."""
-    recs = decoded_records(events)
+def rejects_of(recs: DataFrame) -> DataFrame:
+    """Rejected records of decoded ``recs``, once per sequence number, with delivery counts."""
     return _once_per_record(
         recs, F.col("reject_reason").isNotNull(), ["partition_key", "data", "reject_reason"], count_as="deliveries"
     )
 
 
+def trigger_rejects(events: DataFrame) -> DataFrame:
+    """Quarantine list: rejected records once per sequence number, with delivery counts."""
+    return rejects_of(decoded_records(events))
+
+
 def trigger_batch_outcome(events: DataFrame) -> DataFrame:
     """Per invocation: records carried, records rejected, and the stop-at-first-error cut."""
     recs = decoded_records(events)
@@ -112,10 +116,14 @@ def trigger_batch_outcome(events: DataFrame) -> DataFrame:
     )
 
 
+def requests_of(recs: DataFrame) -> DataFrame:
+    """Accepted requests of decoded ``recs``, once per sequence number, with their first arrival."""
+    return _once_per_record(recs, F.col("reject_reason").isNull(), ["processing_id_type", "processing_id"])
+
+
 def valid_requests(events: DataFrame) -> DataFrame:
     """Accepted requests once per sequence number, with their first arrival."""
-    recs = decoded_records(events)
-    return _once_per_record(recs, F.col("reject_reason").isNull(), ["processing_id_type", "processing_id"])
+    return requests_of(decoded_records(events))
 
 
 def applied_if_stop(events: DataFrame) -> DataFrame:
