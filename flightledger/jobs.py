@@ -295,8 +295,8 @@ def _write_refresh(spark: SparkSession, result: refresh.RefreshResult, out: str,
     table.create(result.report)
     if feed is not None:
         changes = result.merge.changes() if feed == "all" else result.merge.written
-        changes.write.mode("overwrite").parquet(os.path.join(out, "changes"))
-    result.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+        changes.write.mode("errorifexists").parquet(os.path.join(out, "changes"))
+    result.rejected.write.mode("errorifexists").parquet(os.path.join(out, "rejected"))
     return table.read()
 
 
@@ -393,7 +393,7 @@ def batch_apply_triggers(
     """
     out = _out(spark, out, "batch_apply_triggers")
     records = cut_lineage(triggers.decoded_records(read_trigger_events(spark, root)))
-    triggers.rejects_of(records).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    triggers.rejects_of(records).write.mode("errorifexists").parquet(os.path.join(out, "quarantine"))
     requests = triggers.requests_of(records)
     inputs = load_inputs(spark, root)
     at = refresh.refresh_time(as_of)
@@ -410,7 +410,7 @@ def batch_apply_triggers(
 
 
 def _write_loaded(loaded: loaders.Loaded, out: str, name: str, schema) -> DataFrame:
-    loaded.quarantine.write.mode("overwrite").parquet(os.path.join(out, f"{name}_quarantine"))
+    loaded.quarantine.write.mode("errorifexists").parquet(os.path.join(out, f"{name}_quarantine"))
     return write_table(loaded.rows, os.path.join(out, name), schema)
 
 

@@ -33,10 +33,6 @@ def write_table(df: DataFrame, path: str, schema: T.StructType | None = None) ->
     return reader.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -86,9 +82,14 @@ class ReportTable:
             .repartition("flight_bucket")
         )
 
-    def create(self, report: DataFrame) -> None:
-        """Write the whole report as the table's first version."""
-        self._bucketed(report).write.mode("overwrite").partitionBy("flight_bucket").parquet(self.path)
+    def create(self, report: DataFrame, replace_unfinished: bool = False) -> None:
+        """Write the whole report as the table's first version.
+
+        An existing folder is an error, except a first version this job left
+        unfinished (no success marker) when ``replace_unfinished`` is set.
+        """
+        mode = "overwrite" if replace_unfinished and not self.exists() else "errorifexists"
+        self._bucketed(report).write.mode(mode).partitionBy("flight_bucket").parquet(self.path)
 
     def touched(self, flights: DataFrame) -> list[int]:
         """Bucket ids of ``flights`` (column ``flight_id``): at most ``buckets`` small integers."""

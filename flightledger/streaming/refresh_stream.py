@@ -29,7 +29,7 @@ from flightledger.functions.columns import flight_from_code
 from flightledger.operators.triggers import applied_if_stop, trigger_batch_outcome, trigger_rejects, valid_requests
 from flightledger.plans.batch import apply_requests, reachable_flights
 from flightledger.plans.refresh import refresh_time
-from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable, flight_bucket, is_complete
+from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable, flight_bucket
 from flightledger.sources.tables import load_inputs, read_report
 from flightledger.streaming.sources import stream_table
 from flightledger.streaming.state import batch_refresh_time, read_batches, write_batch
@@ -83,9 +83,9 @@ class RefreshStream:
     def initialise(self) -> None:
         """Snapshot the starting report once; a restart keeps the snapshot and the report."""
         if not self.base.exists():
-            self.base.create(read_report(self.spark, self.tables_root))
+            self.base.create(read_report(self.spark, self.tables_root), replace_unfinished=True)
         if not self.table.exists():
-            self.table.create(self.base.read())
+            self.table.create(self.base.read(), replace_unfinished=True)
 
     def report(self) -> DataFrame:
         return self.table.read()
@@ -165,7 +165,3 @@ class RefreshStream:
         q = self.start(max_files_per_trigger)
         q.awaitTermination()
         return self.report()
-
-
-def staging_finished(spark: SparkSession, state_dir: str, batch_id: int) -> bool:
-    return is_complete(spark, os.path.join(state_dir, "staging", f"batch_id={batch_id}"))
