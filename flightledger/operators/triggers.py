@@ -59,7 +59,10 @@ def decode_triggers(events: DataFrame) -> DataFrame:
 
 
 def _once_per_record(recs: DataFrame, keep, fields: list[str], count_as: str | None = None) -> DataFrame:
-    """Records for which ``keep`` holds, once per sequence number, from their earliest delivery.
+    """Records for which ``keep`` holds, once per sequence number, from their earliest such delivery.
+
+    ``first_received_at`` is the earliest arrival over every delivery of the
+    record.
 
     Selection is a conditional aggregate rather than a filter: a filter on the
     decode result would be pushed below the staged decode projections and
@@ -68,7 +71,7 @@ def _once_per_record(recs: DataFrame, keep, fields: list[str], count_as: str | N
     at = F.when(keep, F.col("received_at"))
     aggs = [
         F.min_by(F.struct(*fields), at).alias("_r"),
-        F.min(at).alias("first_received_at"),
+        F.min("received_at").alias("first_received_at"),
         F.count_if(keep).alias("_kept"),
     ]
     if count_as:
