@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder ``spark.checkpoint.dir`` names; an error when it is not set."""
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir()
-    return path
+    """The shared folder for intermediate tables.
+
+    This is the folder ``spark.checkpoint.dir`` names. When the session names
+    none, a ``flightledger`` folder under the session's warehouse directory
+    (the catalog's shared location) is used instead; the setting itself is
+    left as it is.
+    """
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "flightledger")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
