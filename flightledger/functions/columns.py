@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from flightledger import OWNED_PROVIDER
 
 # Plain decimal text of a non-negative integer: ASCII digits, no sign or blank,
-# no leading zero unless the text is "0".
-PLAIN_DECIMAL = r"^(0|[1-9][0-9]*)$"
+# no leading zero unless the text is "0". Patterns end in \z, not $, which in
+# Java regular expressions also matches before a trailing line break.
+PLAIN_DECIMAL = r"^(0|[1-9][0-9]*)\z"
 # The same form with an optional minus sign, which is how a negative id renders.
-SIGNED_DECIMAL = r"^(0|-?[1-9][0-9]*)$"
+SIGNED_DECIMAL = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def flight_from_code(code: Column) -> Column:

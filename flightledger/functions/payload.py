@@ -16,9 +16,9 @@ TRIGGER_TYPES = ["li_code", "flight_id", "import_id"]
 
 # Standard base64 alphabet, whole groups, then an optional final group that is
 # either padded or not; blanks, line breaks and stray characters never match.
-BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$"
+BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?\z"
 # An import id: ASCII digits, optionally after one minus sign.
-IMPORT_ID_TEXT = r"^-?[0-9]+$"
+IMPORT_ID_TEXT = r"^-?[0-9]+\z"
 # Appended after the payload to detect text trailing the JSON object, which the
 # JSON parser would otherwise ignore.
 _END_MARK = "~end-of-payload~"

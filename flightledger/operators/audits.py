@@ -300,7 +300,7 @@ def restated_delivery(raw: DataFrame) -> DataFrame:
 
 def import_windows(imports: DataFrame) -> DataFrame:
     """Import windows read from ISO date text; text that is not such a date gives no window."""
-    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
     def as_date(c: str):
         return F.when(F.col(c).rlike(iso), F.try_to_date(F.col(c), "yyyy-MM-dd"))

@@ -60,7 +60,9 @@ def test_made_up_payloads_decode_like_the_reference(spark):
         ' \n{"processing_id_type" : "flight_id", "processing_id" : "9", "extra": {"deep": [1, 2, 3]}}\t',
     ]
     datas = [base64.b64encode(t.encode()).decode() for t in texts]
-    datas += [datas[0].rstrip("="), datas[0][:10] + " " + datas[0][10:], datas[0] + "\n", "!!!", None,
+    datas += [datas[0].rstrip("="), datas[0].rstrip("=") + "\n", datas[6] + "\n",
+              base64.b64encode(b'{"processing_id_type":"import_id","processing_id":"12\\n"}').decode(),
+              datas[0][:10] + " " + datas[0][10:], datas[0] + "\n", "!!!", None,
               base64.b64encode(b"\xff\xfe{}").decode(), datas[0][:-1]]
     df = spark.createDataFrame([(d,) for d in datas], "data string")
     got = [(r["processing_id_type"], r["processing_id"], r["reject_reason"]) for r in with_decoded_payload(df).collect()]
