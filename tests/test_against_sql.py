@@ -9,15 +9,13 @@ from flightledger.operators import attribution, audits, conflicts, reconcile, re
 from flightledger.plans import refresh
 from oracle import assert_same, duck
 
-ACTIVE_MAPPINGS_SQL = "SELECT * FROM placement_maps WHERE is_deleted = false"
-
 CASES = {
     "creative_attribution": (jobs.creative_attribution, attribution.CREATIVE_ATTRIBUTION_SQL),
     "flight_fallback": (jobs.flight_fallback, attribution.FLIGHT_FALLBACK_SQL),
     "expected_delivery": (jobs.expected_delivery, attribution.EXPECTED_DELIVERY_SQL),
     "line_item_daily_creative": (jobs.line_item_daily_creative, attribution.LINE_ITEM_DAILY_CREATIVE_SQL),
     "temporal_mapping_join": (jobs.temporal_mapping_join, attribution.TEMPORAL_MAPPING_JOIN_SQL),
-    "active_mappings": (jobs.active_mappings, ACTIVE_MAPPINGS_SQL),
+    "active_mappings": (jobs.active_mappings, attribution.ACTIVE_MAPPINGS_SQL),
     "calendar_mapping_days": (jobs.calendar_mapping_days, temporal.CALENDAR_MAPPING_DAYS_SQL),
     "fallback_placement_days": (jobs.fallback_placement_days, attribution.FALLBACK_PLACEMENT_DAYS_SQL),
     "mapping_envelope": (jobs.mapping_envelope, temporal.MAPPING_ENVELOPE_SQL),
