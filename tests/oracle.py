@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 TABLES = [
     "raw_delivery",
@@ -20,6 +21,14 @@ TABLES = [
 ]
 
 
+def data_dir() -> str:
+    """The folder holding sf0.01 and odd, from TEST_DATA_DIR; tests needing it skip without it."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

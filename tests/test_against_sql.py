@@ -7,7 +7,7 @@ import pytest
 from flightledger import jobs
 from flightledger.operators import attribution, audits, conflicts, reconcile, report_stats, temporal, triggers
 from flightledger.plans import refresh
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 
 CASES = {
     "creative_attribution": (jobs.creative_attribution, attribution.CREATIVE_ATTRIBUTION_SQL),
@@ -70,7 +70,7 @@ REFRESHES = {
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    root = os.path.join(data_dir(), request.param)
     return root, duck(root)
 
 

@@ -14,13 +14,13 @@ from flightledger.functions.payload import with_decoded_payload
 from flightledger.operators import attribution, triggers
 from flightledger.sources import loaders, schemas
 from flightledger.sources.tables import load_inputs, read_table
-from oracle import assert_same, duck
+from oracle import assert_same, data_dir, duck
 from reference_model import decode
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def root(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return os.path.join(data_dir(), request.param)
 
 
 def _reference_payload(kind, pid):

@@ -6,9 +6,11 @@ import shutil
 from flightledger.operators.attribution import expected_delivery
 from flightledger.sources.tables import load_inputs
 
+from oracle import data_dir
+
 
 def test_missing_calendar_is_generated(spark, scratch):
-    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    src = os.path.join(data_dir(), "sf0.01")
     root = os.path.join(scratch, "tables")
     os.makedirs(root)
     for t in ["raw_delivery", "import_metadata", "placement_maps", "alignment_conflicts"]:

@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from oracle import data_dir
+
 from flightledger import jobs
 from flightledger.operators import attribution
 from flightledger.plans.scope import scope_to_line_item
@@ -31,7 +33,7 @@ def _subtrees(plan: str, operator: str):
 
 @pytest.fixture(scope="module")
 def root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_dir(), "sf0.01")
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from flightledger.operators.triggers import decode_triggers
 from flightledger.plans import batch, refresh
 from flightledger.sources.tables import load_inputs, read_report, read_trigger_events
-from oracle import duck, _norm
+from oracle import _norm, data_dir, duck
 from reference_model import ExpectedRows, REPORT_COLUMNS, apply_in_order, records, report_rows, valid_in_order
 
 AT = refresh.PINNED_REFRESH_TIME
@@ -25,7 +25,7 @@ def _spark_multiset(df):
 def case(request, spark):
     import os
 
-    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    root = os.path.join(data_dir(), request.param)
     con = duck(root)
     return root, con, ExpectedRows(con)
 

@@ -12,7 +12,7 @@ from flightledger.operators import triggers
 from flightledger.sources.tables import read_trigger_events
 from flightledger.streaming.intake import ImportRequestPublisher, TriggerIntake
 from flightledger.streaming.refresh_stream import RefreshStream
-from oracle import _norm, duck
+from oracle import _norm, data_dir, duck
 from reference_model import ExpectedRows, REPORT_COLUMNS, apply_in_order, records, report_rows, valid_in_order
 
 NO_TIME = [c for c in REPORT_COLUMNS if c != "updated_at"]
@@ -38,7 +38,7 @@ def _split_table(src: str, dst_dir: str, parts: int, order) -> list[str]:
 @pytest.fixture()
 def stream_tables(scratch):
     """A copy of the sf0.01 inputs with trigger_events as four files, the late half first."""
-    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    src = os.path.join(data_dir(), "sf0.01")
     root = os.path.join(scratch, "tables")
     os.makedirs(root)
     for t in INPUTS:
@@ -92,7 +92,7 @@ def test_stream_with_late_records_and_a_restart_equals_batch(spark, stream_table
 
 
 def test_stream_in_stream_order_applies_each_batch_incrementally(spark, scratch):
-    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    src = os.path.join(data_dir(), "sf0.01")
     root = os.path.join(scratch, "tables")
     os.makedirs(root)
     for t in INPUTS:
@@ -126,7 +126,7 @@ def test_trigger_intake_counts_each_record_once(spark, stream_tables, scratch):
 
 
 def test_import_requests_are_published_once(spark, scratch):
-    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    src = os.path.join(data_dir(), "sf0.01")
     root = os.path.join(scratch, "tables")
     folder = os.path.join(root, "import_metadata.parquet")
     # The same registrations arrive twice, in different micro-batches.
