@@ -47,6 +47,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one run, in a folder of its own under the shared checkpoint folder.
+
+    ``keep`` writes a frame once and continues from the copy; ``drop`` removes
+    a copy of this run as soon as nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, job)
+        self._kept: set[str] = set()
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(self.root, name)
+        df.write.parquet(path)
+        self._kept.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        for name in set(names) & self._kept:
+            path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._kept.discard(name)
+
+
 # Session settings the jobs are designed for on a large cluster. Adaptive
 # execution picks broadcast joins from runtime sizes (never from estimates),
 # splits skewed shuffle partitions of sort-merge joins, and coalesces small
