@@ -30,7 +30,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 1
         at = 0
         while at < batch.num_rows:
             to = int(np.searchsorted(bounds, bounds[at] + limit, side="right")) - 1
-            to = min(max(to, at + 1), batch.num_rows)
+            to = min(max(to, at + 1), at + 50_000, batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from flightledger.session import Scratch
 
 #: Terms count if at least this many documents and at most this share of all documents have them.
-LEAST_DOCUMENTS, GREATEST_SHARE = 2, 0.02
+LEAST_DOCUMENTS, GREATEST_SHARE = 2, 0.05
 #: About this many terms of a document are looked at, more by up to half an octave either way.
-SAMPLED_TERMS = 16
+SAMPLED_TERMS = 32
 #: A document's sampled terms are dealt to so many random lexicons, once for each number.
-LEXICONS = (8, 16)
+LEXICONS = (8, 16, 32)
 
 
 def distinct_terms(text: F.Column) -> F.Column:
