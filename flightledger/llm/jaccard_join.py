@@ -35,8 +35,8 @@ from flightledger.session import Scratch
 WORDS_PER_SHINGLE = 5
 #: Similarity in hundredths.
 SIMILARITY = 75
-#: Comparisons left per index entry at which all of them are made at once.
-DIRECT_PAIRS = 4
+#: Once so few comparisons per index entry are left, all of them are made at once.
+DIRECT_COMPARISONS = 50
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, k: int = WORDS_PER_SHINGLE) -> list[np.ndarray]:
@@ -182,10 +182,43 @@ def comparable_sets(docs: DataFrame, k: int = WORDS_PER_SHINGLE, similarity: int
     return shared.repartition(parts, "batch").sortWithinPartitions("batch").mapInArrow(_rare_first(similarity), _SETS)
 
 
-def _within_reach(a: str, b: str, similarity: int) -> F.Column:
-    """Whether two entries of an index list can belong to similar sets, if this is the rarest shingle they share."""
-    most = F.least(F.col(f"{a}.n") - F.col(f"{a}.position"), F.col(f"{b}.n") - F.col(f"{b}.position"))
-    return (100 + similarity) * most >= similarity * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+def _reach(n: str, position: str, similarity: int) -> F.Column:
+    """Size of the largest set that can be similar to this one, if this is the rarest shingle they share."""
+    return F.floor((100 + similarity) * (F.col(n) - F.col(position)) / similarity) - F.col(n)
+
+
+def _blocks(entries: DataFrame, similarity: int) -> tuple[DataFrame, DataFrame]:
+    """Index entries as the smaller and as the larger set of a pair, by blocks of an index list.
+
+    A block is what an index list has of smaller sets of about one size. A
+    larger set looks only into the blocks within its reach, often none.
+    """
+    block = lambda size: F.floor(F.log(size.cast("double")) * 20).cast("int")
+    outside = (F.col("component") != F.col("main")).alias("outside")
+    common = ["shingle", "doc_id", "n", "reach", "component", "apart", outside]
+    smaller = entries.where("reach >= n").select(*common, block(F.col("n")).alias("block"))
+    least, most = F.ceil(F.col("n") * similarity / 100), F.least("n", "reach")
+    larger = entries.where(most >= least).select(*common, F.explode(F.sequence(block(least), block(most))).alias("block"))
+    return smaller, larger
+
+
+def _comparisons(smaller: DataFrame, larger: DataFrame) -> int:
+    """How many pairs of entries a join of the blocks looks at, leaving out pairs within a list's main group."""
+    count = lambda side, name: side.groupBy("shingle", "block").agg(F.count("*").alias(name), F.sum(F.col("outside").cast("long")).alias(f"{name}_outside"))
+    both = count(smaller, "s").join(count(larger, "l"), ["shingle", "block"])
+    return both.agg(F.sum(F.expr("s * l - (s - s_outside) * (l - l_outside)"))).first()[0] or 0
+
+
+def _direct_pairs(smaller: DataFrame, larger: DataFrame, similarity: int) -> DataFrame:
+    """All pairs that neither position nor earlier answers rule out. One of the two is outside the list's main group."""
+    x, y = F.col("x.apart"), F.col("y.apart")
+    possible = (
+        (F.col("y.n") >= F.col("x.n")) & (F.col("y.n") <= F.col("x.reach")) & (F.col("x.n") <= F.col("y.reach"))
+        & (F.col("x.component") != F.col("y.component")) & F.coalesce(F.abs(x - y) <= 1 - similarity / 100 + 1e-9, F.lit(True))
+    )
+    join = lambda s, l: s.alias("x").join(l.alias("y"), ["shingle", "block"]).where(possible)
+    found = join(smaller.where("outside"), larger).select("x.doc_id", F.col("y.doc_id").alias("other"))
+    return found.union(join(smaller.where("not outside"), larger.where("outside")).select("x.doc_id", F.col("y.doc_id").alias("other")))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,7 +241,8 @@ def similar_groups(docs: DataFrame, k: int = WORDS_PER_SHINGLE, similarity: int
     everything = scratch.keep(comparable_sets(docs, k, similarity), "sets")
     sets = everything.where("indexed is not null").select("doc_id", "n", "rare", "shared", "indexed")
     entries = sets.select("doc_id", "n", "rare", F.posexplode("indexed").alias("at", "shingle"))
-    entries = scratch.keep(entries.select("shingle", "doc_id", "n", (F.col("rare") + F.col("at")).alias("position"), F.lit(None).cast("double").alias("apart")), "entries-0")
+    entries = entries.withColumn("position", F.col("rare") + F.col("at")).withColumn("reach", _reach("n", "position", similarity))
+    entries = scratch.keep(entries.select("shingle", "doc_id", "n", "rare", "reach", F.lit(None).cast("double").alias("apart")), "entries-0")
     links = everything.where("same_as <> doc_id").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
     group, turn = None, 0
     while True:
@@ -221,27 +255,26 @@ def similar_groups(docs: DataFrame, k: int = WORDS_PER_SHINGLE, similarity: int
         # Lists whose documents are all in one group have nothing left to find.
         parts = marked.groupBy("shingle", "component").agg(F.count("*").alias("part"))
         lists = parts.groupBy("shingle").agg(
-            F.sum("part").alias("length"), F.sum(F.col("part") * F.col("part")).alias("settled"), F.max_by("component", F.struct("part", "component")).alias("main")
-        ).where("length * length > settled")
+            F.count("*").alias("groups"), F.max_by("component", F.struct("part", "component")).alias("main")
+        ).where("groups > 1").select("shingle", "main")
         open_entries = scratch.keep(marked.join(lists, "shingle"), f"open-{turn}")
         scratch.drop(f"entries-{turn - 1}")
-        entry_count, pair_count = open_entries.agg(F.count("*"), F.sum((F.col("length") - F.col("settled") / F.col("length")) / 2)).first()
+        entry_count = open_entries.count()
         if not entry_count:
             break
-        last = pair_count <= DIRECT_PAIRS * entry_count
+        smaller, larger = _blocks(open_entries, similarity)
+        last = _comparisons(smaller, larger) <= DIRECT_COMPARISONS * entry_count
         if last:
-            others = open_entries.where("component <> main").alias("x").join(open_entries.alias("y"), "shingle")
-            gap = F.abs(F.col("x.apart") - F.col("y.apart")) <= 1 - similarity / 100 + 1e-9
-            pairs = others.where((F.col("x.component") != F.col("y.component")) & F.coalesce(gap, F.lit(True)))
+            pairs = _direct_pairs(smaller, larger, similarity)
         else:
-            # The same few documents come first in most lists of a group, so they are the pivots of most.
-            first = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n", "position", "component")
-            pivots = open_entries.groupBy("shingle").agg(F.min(first).alias("y"))
-            pivots = pivots.select("shingle", "y.doc_id", "y.n", "y.position", "y.component")
-            pairs = open_entries.alias("x").join(pivots.alias("y"), "shingle").where("x.component <> y.component")
-        pairs = pairs.where(_within_reach("x", "y", similarity)).select(
-            F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")
-        ).distinct()
+            # An original has fewer shingles of its own than its edited copies. It is the pivot of most of their lists,
+            # and near to copies that are not near to each other.
+            first = F.struct("rare", F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n", "reach", "component")
+            pivots = open_entries.groupBy("shingle").agg(F.min(first).alias("y")).select("shingle", "y.*")
+            within = (F.col("x.n") <= F.col("y.reach")) & (F.col("y.n") <= F.col("x.reach"))
+            pairs = open_entries.alias("x").join(pivots.alias("y"), "shingle").where("x.component <> y.component").where(within)
+            pairs = pairs.select("x.doc_id", F.col("y.doc_id").alias("other"))
+        pairs = pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
         compared = scratch.keep(_compare(pairs, sets), f"compared-{turn}")
         links = links.unionByName(compared.where((100 + similarity) * F.col("common") >= similarity * F.col("sizes")).select("a", "b"))
         group = components(links, scratch, f"components-{turn}")
@@ -251,7 +284,7 @@ def similar_groups(docs: DataFrame, k: int = WORDS_PER_SHINGLE, similarity: int
         apart = compared.select("a", "b", (1 - F.col("common") / (F.col("sizes") - F.col("common"))).alias("found"))
         rest = open_entries.join(pivots.select("shingle", F.col("doc_id").alias("pivot")), "shingle").where("doc_id <> pivot")
         rest = rest.withColumns({"a": F.greatest("doc_id", "pivot"), "b": F.least("doc_id", "pivot")}).join(apart, ["a", "b"], "left")
-        entries = scratch.keep(rest.select("shingle", "doc_id", "n", "position", F.col("found").alias("apart")), f"entries-{turn}")
+        entries = scratch.keep(rest.select("shingle", "doc_id", "n", "rare", "reach", F.col("found").alias("apart")), f"entries-{turn}")
         scratch.drop(f"open-{turn}")
     if group is None:
         group = components(links, scratch)
