@@ -79,9 +79,8 @@ def _deal(buckets: int, k: int):
             batch = (TaskContext.get().partitionId() << 32) + number
             ids = part["doc_id"].to_numpy(zero_copy_only=False)
             sets = shingle_sets(*text_bytes(part["text"]), k)
-            same_as = np.array([
-                seen.setdefault((len(s), int(s.sum()), int(mix(s).sum())), doc_id) if len(s) else doc_id for s, doc_id in zip(sets, ids)
-            ], np.int64)
+            prints = np.array([(s.sum(), mix(s).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+            same_as = np.array([seen.setdefault((*p, len(s)), i) if len(s) else i for p, s, i in zip(prints.tolist(), sets, ids)], np.int64)
             sizes = np.array([len(s) for s in sets], np.int32)
             own = np.flatnonzero((same_as == ids) & (sizes > 0))
             hashes = np.concatenate([sets[i] for i in own]) if len(own) else np.zeros(0, np.uint64)
@@ -94,7 +93,7 @@ def _deal(buckets: int, k: int):
                 pa.array([*used.tolist(), -1 - batch % buckets], pa.int32()),
                 pa.array([batch] * (len(used) + 1), pa.int64()),
                 _binary([*np.split(low, starts[1:])[: len(used)], ids.astype(np.int64)]),
-                _binary([*np.split(docs, starts[1:])[: len(used)], same_as]),
+                _binary([*np.split(docs, starts[1:])[: len(used)], np.column_stack([same_as, prints])]),
                 _binary([*[sizes[:0]] * len(used), sizes]),
             ], ["bucket", "batch", "shingles", "docs", "extra"])
 
@@ -135,7 +134,7 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _ARROW_BLOCK = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("shingles", pa.binary()), ("docs", pa.binary()), ("extra", pa.binary())])
-_SETS = "doc_id long, same_as long, n long, rare long, shared array<long>, indexed array<long>"
+_SETS = "doc_id long, same_as long, print_1 long, print_2 long, n long, rare long, shared array<long>, indexed array<long>"
 
 
 def _rare_first(similarity: int):
@@ -146,7 +145,7 @@ def _rare_first(similarity: int):
             keys, docs, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)], [np.zeros(0, np.uint16)]
             for bucket, _, first, second, extra in rows:
                 if bucket < 0:
-                    ids, same_as, sizes = np.frombuffer(first, np.int64), np.frombuffer(second, np.int64), np.frombuffer(extra, np.int32)
+                    ids, facts, sizes = np.frombuffer(first, np.int64), np.frombuffer(second, np.int64).reshape(-1, 3), np.frombuffer(extra, np.int32)
                 else:
                     keys.append((np.int64(bucket) << 32) | np.frombuffer(first, np.uint32))
                     docs.append(np.frombuffer(second, np.uint16))
@@ -164,8 +163,9 @@ def _rare_first(similarity: int):
                 if len(mine) and first > 0:
                     shared[i], indexed[i] = mine, mine[:first]
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids), pa.array(same_as), pa.array(sizes, pa.int64()), pa.array(rare), pa.array(shared, pa.list_(pa.int64())), pa.array(indexed, pa.list_(pa.int64()))
-            ], ["doc_id", "same_as", "n", "rare", "shared", "indexed"])
+                pa.array(ids), *map(pa.array, facts.T.copy()), pa.array(sizes, pa.int64()), pa.array(rare),
+                pa.array(shared, pa.list_(pa.int64())), pa.array(indexed, pa.list_(pa.int64())),
+            ], ["doc_id", "same_as", "print_1", "print_2", "n", "rare", "shared", "indexed"])
 
     return regroup
 
@@ -173,7 +173,8 @@ def _rare_first(similarity: int):
 def comparable_sets(docs: DataFrame, k: int = WORDS_PER_SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Each document's set size ``n`` and, where any other can be similar, its ``shared`` and ``indexed`` shingles.
 
-    ``same_as`` is a document with an equal set, or the document itself.
+    ``same_as`` is a document with an equal set, or the document itself. Equal
+    sets that different tasks dealt are told by ``print_1`` and ``print_2``.
     ``rare`` counts the shingles that no other document has.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -239,11 +240,16 @@ def similar_groups(docs: DataFrame, k: int = WORDS_PER_SHINGLE, similarity: int
     """
     scratch = Scratch(docs.sparkSession, "jaccard-join")
     everything = scratch.keep(comparable_sets(docs, k, similarity), "sets")
-    sets = everything.where("indexed is not null").select("doc_id", "n", "rare", "shared", "indexed")
-    entries = sets.select("doc_id", "n", "rare", F.posexplode("indexed").alias("at", "shingle"))
+    sets = everything.where("indexed is not null")
+    prints = ["print_1", "print_2", "n"]
+    firsts = sets.groupBy(*prints).agg(F.min("doc_id").alias("first"))
+    copies = scratch.keep(sets.select("doc_id", *prints).join(firsts, prints).where("first <> doc_id").select("doc_id", "first"), "copies")
+    distinct = sets.select("doc_id", "n", "rare", "indexed").join(copies.select("doc_id"), "doc_id", "left_anti")
+    entries = distinct.select("doc_id", "n", "rare", F.posexplode("indexed").alias("at", "shingle"))
     entries = entries.withColumn("position", F.col("rare") + F.col("at")).withColumn("reach", _reach("n", "position", similarity))
     entries = scratch.keep(entries.select("shingle", "doc_id", "n", "rare", "reach", F.lit(None).cast("double").alias("apart")), "entries-0")
     links = everything.where("same_as <> doc_id").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
+    links = links.union(copies)
     group, turn = None, 0
     while True:
         turn += 1
@@ -263,7 +269,8 @@ def similar_groups(docs: DataFrame, k: int = WORDS_PER_SHINGLE, similarity: int
         if not entry_count:
             break
         smaller, larger = _blocks(open_entries, similarity)
-        last = _comparisons(smaller, larger) <= DIRECT_COMPARISONS * entry_count
+        # Pivots settle most lists at little cost, so they always come first.
+        last = turn > 1 and _comparisons(smaller, larger) <= DIRECT_COMPARISONS * entry_count
         if last:
             pairs = _direct_pairs(smaller, larger, similarity)
         else:
