@@ -45,8 +45,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     domain is learned from at most ``rows`` of its documents. A null text has
     no words. Without any usable label all domains are equally likely.
     """
-    known = docs.select("doc_id", "text").join(labelled.where(F.col("domain").isin(domains)), "doc_id")
-    models = [train(known.withColumn("is_it", (F.col("domain") == d).cast("int")), "is_it", word_and_shape_features, rows) for d in domains]
+    known = labelled.where(F.col("domain").isin(domains))
+    models = [train(docs, known.withColumn("is_it", F.col("domain") == d), "is_it", word_and_shape_features, rows) for d in domains]
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

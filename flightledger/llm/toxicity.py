@@ -97,8 +97,8 @@ def ftrl(
     return SparseLogistic(names[used], final[used], float(final[bias]))
 
 
-def train(labelled: DataFrame, label: str, featurise: Features = word_features, rows: int = TRAINING_ROWS) -> SparseLogistic:
-    """Learn ``label`` (0 or 1) from at most ``rows`` rows of ``labelled`` (``doc_id``, ``text``, ``label``).
+def train(docs: DataFrame, labels: DataFrame, label: str, featurise: Features = word_features, rows: int = TRAINING_ROWS) -> SparseLogistic:
+    """Learn column ``label`` (0 or 1) of ``labels`` from the texts of at most ``rows`` of ``docs``.
 
     Texts become features where they lie; one task trains on the bounded
     sample and hands the driver the weights that are not zero. Rows with a
@@ -127,11 +127,11 @@ def train(labelled: DataFrame, label: str, featurise: Features = word_features,
             ["features", "weights", "bias"],
         )
 
-    # The sample is taken on ids alone, so that no text is sorted.
-    labelled = labelled.where(F.col(label).isNotNull())
-    sample = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    chosen = labelled.join(F.broadcast(sample.distinct()), "doc_id", "left_semi")
-    chosen = chosen.select("text", F.col(label).cast("int").alias("label"))
+    # The sample is taken on ids alone and has a fixed size, so texts are never shuffled.
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
     row = (
         chosen.mapInArrow(features, "label int, features array<int>")
         .repartition(1)
@@ -158,7 +158,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every one of ``documents``, learned from ``labels.toxic``; a fifth of the ids is held out."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet")).select("doc_id", "toxic")
-    model = train(docs.join(labels.where(~held_out(5, 0)), "doc_id"), "toxic")
+    model = train(docs, labels.where(~held_out(5, 0)), "toxic")
     return score(docs, model).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

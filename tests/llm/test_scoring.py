@@ -65,7 +65,7 @@ def test_skip_pairs_are_features():
 def test_scores_of_odd_rows(spark, odd_docs):
     labelled = spark.createDataFrame([(i, "bad words" if i % 2 else "good words", i % 2) for i in range(20)] + [(99, None, None)], "doc_id long, text string, label int")
     for labels in (labelled, labelled.limit(0)):
-        model = toxicity.train(labels, "label")
+        model = toxicity.train(labels, labels.select("doc_id", "label"), "label")
         voters = quality.train(labels, labels.select("doc_id", "label"))
         for found in (toxicity.score(odd_docs, model), quality.score(odd_docs, voters)):
             rows = found.collect()
