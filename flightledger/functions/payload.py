@@ -35,15 +35,19 @@ def decode_utf8(raw: Column) -> Column:
 def parse_object(text: Column) -> Column:
     """The JSON object ``text`` holds, as a variant; null unless it is exactly one object.
 
-    Duplicate keys make the parse fail. Wrapping the text as the first element
-    of an array followed by an end mark rejects any text after the object.
+    Duplicate keys make the parse fail. The text is parsed as the first element
+    of an array and as the first value of an object, each followed by an end
+    mark. Text after the payload's object would have to close both an array and
+    an object to go unnoticed, so it is always rejected.
     """
+    inside = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit(f',"e":"{_END_MARK}"}}')))
+    inside_complete = F.try_variant_get(inside, "$.e", "string") == F.lit(_END_MARK)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     complete = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when(complete & F.schema_of_variant(obj).startswith("OBJECT"), obj)
+    return F.when(complete & inside_complete & F.schema_of_variant(obj).startswith("OBJECT"), obj)
 
 
 def _is_string(v: Column) -> Column:

@@ -19,7 +19,7 @@ from flightledger.plans import batch, refresh
 from flightledger.plans.in_place import refresh_in_place
 from flightledger.session import cut_lineage, new_run_dir
 from flightledger.sources import loaders, schemas
-from flightledger.sources.sinks import ReportTable, write_table
+from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable, write_table
 from flightledger.sources.tables import load_inputs, read_report, read_table, read_trigger_events, table_path
 
 # The sitewide line item and its flight; the refresh jobs default to them.
@@ -285,13 +285,15 @@ def backfill_import_triggers(spark: SparkSession, root: str) -> DataFrame:
 # Refreshes that write the report ---------------------------------------------
 
 
-def _write_refresh(spark: SparkSession, result: refresh.RefreshResult, out: str, feed: str | None) -> DataFrame:
+def _write_refresh(
+    spark: SparkSession, result: refresh.RefreshResult, out: str, feed: str | None, buckets: int = DEFAULT_REPORT_BUCKETS
+) -> DataFrame:
     """Write the merged report and the rejected refreshes under ``out``, and the change feed if asked.
 
     ``feed`` is ``'all'`` (tombstoned keys and written rows), ``'written'``
     (written rows only) or None.
     """
-    table = ReportTable(spark, os.path.join(out, "report"))
+    table = ReportTable(spark, os.path.join(out, "report"), buckets)
     table.create(result.report)
     if feed is not None:
         changes = result.merge.changes() if feed == "all" else result.merge.written
@@ -361,10 +363,12 @@ def refresh_import(
 
 
 def rebuild_report_all_flights(
-    spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None
+    spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None,
+    buckets: int = DEFAULT_REPORT_BUCKETS,
 ) -> DataFrame:
+    """Refresh every mapped flight and write the report as a new table of ``buckets`` buckets."""
     res = refresh.rebuild_all_flights(load_inputs(spark, root), read_report(spark, root), as_of)
-    return _write_refresh(spark, res, _out(spark, out, "rebuild_report_all_flights"), "all")
+    return _write_refresh(spark, res, _out(spark, out, "rebuild_report_all_flights"), "all", buckets)
 
 
 def report_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -60,25 +60,40 @@ def flight_bucket(flight_id, buckets: int):
 
 
 class ReportTable:
-    """The report as Parquet, partitioned by ``flight_bucket``."""
+    """The report as Parquet, partitioned by ``flight_bucket``.
+
+    ``buckets`` counts when the table is created. The count is stored with the
+    table, and an existing table is always read and written with its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_REPORT_BUCKETS):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
+        self._new_buckets = buckets
+        self._stored_buckets: int | None = None
+        # Readers of the table skip names that begin with an underscore.
+        self._layout = os.path.join(path, "_layout")
+
+    @property
+    def buckets(self) -> int:
+        if self._stored_buckets is None and is_complete(self.spark, self._layout):
+            self._stored_buckets = self.spark.read.schema("buckets int").parquet(self._layout).first()[0]
+        if self._stored_buckets is None and is_complete(self.spark, self.path):
+            raise ValueError(f"{self.path} does not say how many buckets it has; create it again")
+        return self._stored_buckets or self._new_buckets
 
     def exists(self) -> bool:
-        return is_complete(self.spark, self.path)
+        return is_complete(self.spark, self.path) and is_complete(self.spark, self._layout)
 
     def read(self) -> DataFrame:
         schema = T.StructType([*schemas.DELIVERY_REPORT.fields, T.StructField("flight_bucket", T.IntegerType())])
         return self.spark.read.schema(schema).parquet(self.path).select(*schemas.REPORT_COLUMNS)
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
+    def _bucketed(self, df: DataFrame, buckets: int) -> DataFrame:
         """Rows with their bucket, shuffled so each bucket is written by one task (one file)."""
         return (
             df.select(*schemas.REPORT_COLUMNS)
-            .withColumn("flight_bucket", flight_bucket(F.col("flight_id"), self.buckets))
+            .withColumn("flight_bucket", flight_bucket(F.col("flight_id"), buckets))
             .repartition("flight_bucket")
         )
 
@@ -89,7 +104,10 @@ class ReportTable:
         unfinished (no success marker) when ``replace_unfinished`` is set.
         """
         mode = "overwrite" if replace_unfinished and not self.exists() else "errorifexists"
-        self._bucketed(report).write.mode(mode).partitionBy("flight_bucket").parquet(self.path)
+        self._bucketed(report, self._new_buckets).write.mode(mode).partitionBy("flight_bucket").parquet(self.path)
+        count = self.spark.range(1).select(F.lit(self._new_buckets).cast("int").alias("buckets"))
+        count.write.parquet(self._layout)
+        self._stored_buckets = self._new_buckets
 
     def touched(self, flights: DataFrame) -> list[int]:
         """Bucket ids of ``flights`` (column ``flight_id``): at most ``buckets`` small integers."""
@@ -113,7 +131,7 @@ class ReportTable:
         crash swaps the same rows in again.
         """
         if not is_complete(self.spark, staging):
-            self._bucketed(new_rows).write.mode("overwrite").partitionBy("flight_bucket").parquet(staging)
+            self._bucketed(new_rows, self.buckets).write.mode("overwrite").partitionBy("flight_bucket").parquet(staging)
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")

@@ -141,7 +141,7 @@ class RefreshStream:
                 F.col("processing_id")
             )
             start = self.base
-            requests = log.where((kind == "import_id") | flight_bucket(flight, self.buckets).isin(touched))
+            requests = log.where((kind == "import_id") | flight_bucket(flight, self.table.buckets).isin(touched))
         merged = apply_requests(inputs, start.rows_of_buckets(touched), requests.drop("batch_id")).report
         self.table.replace_buckets(self.table.in_buckets(merged, touched), staging)
 

@@ -1,8 +1,8 @@
-"""A small hand-checkable seed: two line items, five creatives, eleven delivery cells.
+"""A small hand-checkable seed: two line items, four creatives, nine delivery cells.
 
-All rows are made up for the tests. Flight 123456 (line item LI-123456) has
-creatives 1111111 and 2222222 on placements 12121212 and 23232323 over four
-days; flight 7891011 has three creatives with one day each.
+All rows are made up for the tests. Flight 4400017 (line item LI-4400017) has
+creatives 880105 and 880231 on placements 61000450 and 61000733 over four
+days; flight 4400392 has two creatives.
 """
 
 from __future__ import annotations
@@ -18,16 +18,15 @@ D = dt.date
 NY = "America/New_York"
 LONDON = "Europe/London"
 OWNED = "doubleclick"
-T0 = dt.datetime(2018, 5, 4, 12, 0, 0)
-DAYS = [D(2018, 4, 30), D(2018, 5, 1), D(2018, 5, 2), D(2018, 5, 3)]
+T0 = dt.datetime(2025, 9, 14, 12, 0, 0)
+DAYS = [D(2025, 9, 10), D(2025, 9, 11), D(2025, 9, 12), D(2025, 9, 13)]
 
 # (line item, creative, placement, [(day, impressions, clicks)])
 CELLS = [
-    ("LI-123456", 1111111, 12121212, [(DAYS[0], 43841, 4), (DAYS[1], 42303, 3), (DAYS[2], 58977, 3), (DAYS[3], 50714, 7)]),
-    ("LI-123456", 2222222, 23232323, [(DAYS[0], 2941, 2), (DAYS[1], 2736, 2), (DAYS[2], 905, 2), (DAYS[3], 1044, 0)]),
-    ("LI-7891011", 3333333, 34343434, [(DAYS[0], 1809, 2)]),
-    ("LI-7891011", 4444444, 45454545, [(DAYS[0], 19032, 4)]),
-    ("LI-7891011", 5555555, 56565656, [(DAYS[0], 5588, 1)]),
+    ("LI-4400017", 880105, 61000450, [(DAYS[0], 7310, 12), (DAYS[1], 6125, 9), (DAYS[2], 8047, 0), (DAYS[3], 150, 1)]),
+    ("LI-4400017", 880231, 61000733, [(DAYS[1], 402, 5), (DAYS[3], 377, 6)]),
+    ("LI-4400392", 880377, 61000918, [(DAYS[0], 26, 0), (DAYS[2], 91, 8)]),
+    ("LI-4400392", 880412, 61001204, [(DAYS[2], 1264, 15)]),
 ]
 
 
@@ -70,7 +69,7 @@ def report_row(flight, creative, day, imp, clk, zone=NY, provider=OWNED, deleted
 
 
 def golden(flight=None):
-    """The report rows a refresh of the seed writes (A: flight 123456, B: 7891011)."""
+    """The report rows a refresh of the seed writes (A: flight 4400017, B: 4400392)."""
     rows = []
     for code, cr, _, cells in CELLS:
         if flight is None or code[3:] == flight:
@@ -79,7 +78,7 @@ def golden(flight=None):
 
 
 def inputs(spark: SparkSession, facts=None, maps=None, conflicts=(), imports=None, calendar=None) -> DeliveryInputs:
-    cal = calendar or [D(2018, 4, 1) + dt.timedelta(days=k) for k in range(61)]
+    cal = calendar or [D(2025, 8, 12) + dt.timedelta(days=k) for k in range(61)]
     return DeliveryInputs(
         raw_delivery=spark.createDataFrame(facts if facts is not None else seed_facts(), schemas.RAW_DELIVERY),
         import_metadata=spark.createDataFrame(imports if imports is not None else [registration()], schemas.IMPORT_METADATA),

@@ -10,28 +10,28 @@ from flightledger.plans import batch, refresh
 from flightledger.plans.refresh import refresh_time
 import seed as S
 
-AT = dt.datetime(2018, 6, 1)
+AT = dt.datetime(2025, 10, 11)
 COLS = ["date", "flight_id", "creative_id", "impressions", "clicks", "provider", "time_zone", "is_deleted", "updated_at"]
 
 REQUESTS = [
-    ("li_code", "LI-123456"), ("li_code", "LI-7891011"), ("li_code", "XX-123456"), ("li_code", "LI-1"),
-    ("flight_id", "123456"), ("flight_id", "7891011"), ("flight_id", "9"),
+    ("li_code", "LI-4400017"), ("li_code", "LI-4400392"), ("li_code", "XX-4400017"), ("li_code", "LI-1"),
+    ("flight_id", "4400017"), ("flight_id", "4400392"), ("flight_id", "9"),
     ("import_id", "1"), ("import_id", "2"), ("import_id", "3"),
 ]
 
 
 def _inputs(spark):
-    # Import 2 restates part of a cell under another ad; XX-123456 carries flight 123456 too.
-    facts = S.seed_facts() + [S.fact(12121212, dt.date(2018, 5, 3), 100, 1, import_id=2, ad_id=88),
-                              S.fact(23232323, dt.date(2018, 5, 2), 7, None, import_id=2, ad_id=23232323)]
-    maps = S.seed_mappings() + [S.mapping("XX-123456", 9999999, 23232323, S.DAYS[2], S.DAYS[3])]
+    # Import 2 restates part of a cell under another ad; XX-4400017 carries flight 4400017 too.
+    facts = S.seed_facts() + [S.fact(61000450, dt.date(2025, 9, 13), 100, 1, import_id=2, ad_id=88),
+                              S.fact(61000733, dt.date(2025, 9, 12), 7, None, import_id=2, ad_id=61000733)]
+    maps = S.seed_mappings() + [S.mapping("XX-4400017", 9999999, 61000733, S.DAYS[2], S.DAYS[3])]
     return S.inputs(spark, facts=facts, maps=maps, imports=[S.registration(), S.registration(2, S.LONDON)])
 
 
 def _start(spark):
-    extra = S.report_row("123456", 1111111, dt.date(2018, 5, 5), 999, 999)
-    foreign = S.report_row("7891011", 3333333, S.DAYS[0], 1, 1, provider="mediamind")
-    return S.report(spark, S.golden("7891011")[:2] + [extra, foreign, dict(extra, time_zone=None)])
+    extra = S.report_row("4400017", 880105, dt.date(2025, 9, 15), 871, 871)
+    foreign = S.report_row("4400392", 880377, S.DAYS[0], 1, 1, provider="mediamind")
+    return S.report(spark, S.golden("4400392")[:2] + [extra, foreign, dict(extra, time_zone=None)])
 
 
 def _rows(df):
