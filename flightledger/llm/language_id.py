@@ -67,7 +67,7 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
     """A row of +1 and -1 per language, rows far apart: all useful splits for few languages, else the best random code found."""
     if languages <= 6:
         splits = range(1, 1 << max(languages - 1, 0))
-        return np.array([[1 if (s >> i) & 1 else -1 for s in splits] for i in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if (s >> i) & 1 else -1 for s in splits] for i in range(languages)]).reshape(languages, len(splits))
     length = int(np.ceil(10 * np.log2(languages)))
     rng = np.random.default_rng(seed)
     best, distance = None, -1

@@ -42,11 +42,17 @@ def _propagate(counts: DataFrame, capacity: list[int], rounds: int, scratch: Scr
         drawn = counts.join(best, F.col("link_key") == F.col("key"), "left").withColumn(
             "target", F.when(leaves, F.col("best.shard")).otherwise(F.col("shard"))
         )
-        wishes = drawn.where("target <> shard").groupBy("target").agg(F.sum("n").alias("n")).collect()
+        # Small groups go first: large ones cannot stay whole anyway and would fill every shard.
+        large = F.col("n") * 20 > max(capacity)
+        wishes = drawn.where("target <> shard").groupBy("target", large.alias("large")).agg(F.sum("n").alias("n")).collect()
         if not wishes:
             break
-        demand = {r["target"]: r["n"] for r in wishes}
-        share = F.element_at(F.array(*[F.lit(min(1.0, quota[s] / demand.get(s, 1))) for s in range(shards)]), F.col("target") + 1)
+        demand = {(r["target"], r["large"]): r["n"] for r in wishes}
+        small_share = [min(1.0, quota[s] / demand.get((s, False), 1)) for s in range(shards)]
+        left = [max(0, quota[s] - demand.get((s, False), 0)) for s in range(shards)]
+        large_share = [min(1.0, left[s] / demand.get((s, True), 1)) for s in range(shards)]
+        of_target = lambda shares: F.element_at(F.array(*map(F.lit, shares)), F.col("target") + 1)
+        share = F.when(large, of_target(large_share)).otherwise(of_target(small_share))
         chance = F.pmod(F.xxhash64("link_key", "shard", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
         moved = F.when(F.col("target") == F.col("shard"), 0).otherwise(F.floor(F.col("n") * share + F.when(share < 1, chance).otherwise(0)))
         split = drawn.withColumn("moved", F.least("n", moved)).select(
@@ -63,8 +69,8 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS
 
     ``nodes`` has ``doc_id`` (unique and not null) and ``link_key``; nodes with
     equal keys are linked, a null key links with nothing. Shards hold equally
-    many rows or one more. A key with more rows than a shard holds fills whole
-    shards. An empty table gives an empty result.
+    many rows or one more. A key with more rows than a shard holds gathers
+    only as far as there is free room; full shards do not swap rows. An empty table gives an empty result.
     """
     scratch = Scratch(nodes.sparkSession, "sharding")
     nodes = scratch.keep(nodes, "nodes")

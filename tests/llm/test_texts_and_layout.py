@@ -77,12 +77,17 @@ def test_shards_are_even_and_keep_copies_together(spark, copies):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
     small = found[found.link_key.notna() & (found.link_key != "hot")].groupby("link_key").shard.nunique()
     assert (small > 1).mean() < 0.1
-    assert found[found.link_key == "hot"].shard.nunique() <= -(-copies // 142) + 1
+    hot = found[found.link_key == "hot"].groupby("shard").size()
+    if copies <= 142:
+        assert len(hot) == 1
+    else:  # too many for one shard: they gather where there is room
+        assert hot.max() > 1.3 * copies / 7
 
 
 def test_shards_of_documents(spark, sf_dir, odd_docs):
     found = sharding.document_shards(spark, sf_dir).toPandas()
-    assert found.shard.between(0, 23).all() and found.groupby("shard").size().agg(np.ptp) <= 1
+    counts = found.groupby("shard").size()
+    assert len(counts) == 24 and counts.max() - counts.min() <= 1
     nodes = odd_docs.selectExpr("doc_id", "text link_key")
     assert sharding.balanced_shards(nodes).count() == len(ODD)
     assert sharding.balanced_shards(nodes.limit(0)).count() == 0
