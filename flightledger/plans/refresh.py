@@ -24,12 +24,7 @@ from pyspark.sql import functions as F
 from flightledger.functions.columns import flight_from_code
 from flightledger.operators.attribution import expected_delivery
 from flightledger.operators.reconcile import MergeResult, merge_report
-from flightledger.plans.scope import (
-    scope_to_flight,
-    scope_to_import,
-    scope_to_imports,
-    scope_to_line_item,
-)
+from flightledger.plans.scope import scope_to_flight, scope_to_import, scope_to_line_item
 from flightledger.sources.schemas import MATCH_KEY
 from flightledger.session import cut_lineage
 from flightledger.sources.tables import DeliveryInputs
@@ -161,11 +156,11 @@ def refresh_all_imports(
     """Import refreshes for every registered import, in ascending import id, as one plan.
 
     Expected rows are computed once with the import id kept in every grouping
-    key; each key ends with the rows of the greatest import feeding it.
+    key; each key ends with the rows of the greatest import feeding it. Facts
+    of unregistered imports have no time zone and drop out by themselves.
     """
     at = refresh_time(as_of)
-    ids = inputs.import_metadata.select("import_record_id").distinct()
-    expected = expected_delivery(scope_to_imports(inputs, ids), by_import=True)
+    expected = expected_delivery(inputs, by_import=True)
     return apply_refreshes(report, writes_of(expected, F.col("import_record_id"), at), None)
 
 
@@ -267,8 +262,7 @@ FLIGHTS_PER_IMPORT_SQL = _REFERENCE_SQL["flights_per_import"]
 
 def flights_per_import(inputs: DeliveryInputs) -> DataFrame:
     """Per registered import, the rows and flights its import refresh would write."""
-    ids = inputs.import_metadata.select("import_record_id").distinct()
-    expected = expected_delivery(scope_to_imports(inputs, ids), by_import=True)
+    expected = expected_delivery(inputs, by_import=True)
     return expected.groupBy("import_record_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.array_sort(F.collect_set("flight_id")).alias("flights"),

@@ -4,8 +4,8 @@ A line-item or flight refresh depends only on the mappings and conflicts of
 its codes, and on facts of their placements; an import refresh on the current
 facts its import wins. Cutting the inputs first lets the filters reach the
 Parquet scans and keeps the fact dedupe to the placements that matter. Every
-cut here is exact: placement is part of the fact key, so filtering by it
-commutes with the dedupe, and each code's result depends only on rows with
+cut here is exact: placement and date are part of the fact key, so filtering by
+them commutes with the dedupe, and each code's result depends only on rows with
 that code.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightledger.functions.columns import flight_from_code, placement_id_of
+from flightledger.functions.columns import flight_from_code, is_active, placement_id_of
 from flightledger.operators.facts import keys_held_by_imports
 from flightledger.sources.tables import DeliveryInputs
 
@@ -26,13 +26,25 @@ def _facts_of_placements(raw: DataFrame, maps: DataFrame) -> DataFrame:
     return raw.join(pids.distinct(), "placement_id", "left_semi")
 
 
+def _facts_of_mapped_days(raw: DataFrame, maps: DataFrame) -> DataFrame:
+    """Raw rows of the placements of ``maps``, from the first to the last day an active mapping covers.
+
+    The two dates are looked up first (one row), so that they reach the fact
+    scan as plain filters and whole files of other dates are skipped.
+    """
+    covering = maps.where(is_active(F.col("is_deleted")) & (F.col("date_start") <= F.col("date_end")))
+    first, last = covering.agg(F.min("date_start"), F.max("date_end")).first()
+    in_range = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return _facts_of_placements(raw.where(in_range), maps)
+
+
 def scope_to_line_item(inputs: DeliveryInputs, li_code: str) -> DeliveryInputs:
     """Inputs of one line-item code, compared exactly."""
     maps = inputs.placement_maps.where(F.col("li_code") == F.lit(li_code))
     return inputs.with_(
         placement_maps=maps,
         alignment_conflicts=inputs.alignment_conflicts.where(F.col("li_code") == F.lit(li_code)),
-        raw_delivery=_facts_of_placements(inputs.raw_delivery, maps),
+        raw_delivery=_facts_of_mapped_days(inputs.raw_delivery, maps),
     )
 
 
@@ -44,7 +56,7 @@ def scope_to_flight(inputs: DeliveryInputs, flight_id: str) -> DeliveryInputs:
         alignment_conflicts=inputs.alignment_conflicts.where(
             flight_from_code(F.col("li_code")) == F.lit(flight_id)
         ),
-        raw_delivery=_facts_of_placements(inputs.raw_delivery, maps),
+        raw_delivery=_facts_of_mapped_days(inputs.raw_delivery, maps),
     )
 
 
