@@ -48,7 +48,8 @@ unmapped AS (
       AND f.date BETWEEN m.date_start AND m.date_end))
 SELECT placement_id, count(*) AS n_facts, sum(impressions)::BIGINT AS impressions,
        min(date) AS first_date, max(date) AS last_date,
-       EXISTS (SELECT 1 FROM maps m WHERE m.vendor_id = CAST(u.placement_id AS VARCHAR)) AS mapped_elsewhere
+       EXISTS (SELECT 1 FROM maps m WHERE m.vendor_id = CAST(u.placement_id AS VARCHAR)
+               AND m.date_start <= m.date_end) AS mapped_elsewhere
 FROM unmapped u GROUP BY placement_id
 """
 
@@ -205,7 +206,8 @@ def unmapped_delivery(inputs: DeliveryInputs) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
-    mapped = maps.select("placement_id").distinct().withColumn("_mapped", F.lit(True))
+    # A mapping whose range is reversed or open covers no date at all.
+    mapped = maps.where("date_start <= date_end").select("placement_id").distinct().withColumn("_mapped", F.lit(True))
     return per_placement.join(mapped, "placement_id", "left").select(
         "placement_id",
         "n_facts",

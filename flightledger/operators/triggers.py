@@ -97,8 +97,12 @@ def trigger_rejects(events: DataFrame) -> DataFrame:
 
 def trigger_batch_outcome(events: DataFrame) -> DataFrame:
     """Per invocation: records carried, records rejected, and the stop-at-first-error cut."""
-    recs = decoded_records(events)
-    per = recs.groupBy("invocation_id").agg(
+    return outcomes_of(events, decoded_records(events))
+
+
+def outcomes_of(events: DataFrame, recs: DataFrame) -> DataFrame:
+    """:func:`trigger_batch_outcome` of ``events`` whose decoded records are ``recs``."""
+    per =recs.groupBy("invocation_id").agg(
         F.count_if(F.col("reject_reason").isNotNull()).cast("int").alias("n_rejected"),
         F.min(F.when(F.col("reject_reason").isNotNull(), F.col("position"))).alias("first_reject_position"),
     )
@@ -129,14 +133,13 @@ def valid_requests(events: DataFrame) -> DataFrame:
     return requests_of(decoded_records(events))
 
 
-def applied_if_stop(events: DataFrame) -> DataFrame:
-    """Accepted requests that a stop-at-first-error run applies, once per sequence number.
+def requests_before_errors(recs: DataFrame) -> DataFrame:
+    """Accepted requests of decoded ``recs`` that a stop-at-first-error run applies, once per sequence number.
 
     A record counts when, in at least one invocation holding it, it stands
     before that invocation's first rejected record.
     """
-    recs = decoded_records(events)
-    cut = Window.partitionBy("invocation_id")
+    cut =Window.partitionBy("invocation_id")
     first_bad = F.min(F.when(F.col("reject_reason").isNotNull(), F.col("position"))).over(cut)
     marked = recs.withColumn("_cut", first_bad)
     keep = F.col("reject_reason").isNull() & (F.col("_cut").isNull() | (F.col("position") < F.col("_cut")))

@@ -1,9 +1,9 @@
 """Streaming intake: request and quarantine tables, and import refresh requests.
 
-Both jobs write each micro-batch under ``batch_id=N`` and compare against the
-rows of earlier batches only, so a record (or an import) seen again, in the
-same or a later micro-batch, adds nothing, and a replayed batch rewrites the
-same rows.
+Both jobs write each micro-batch under ``batch_id=N``, so a replayed batch
+rewrites the same rows. A record (or an import) seen again, in the same or a
+later micro-batch, adds no row: repeated records are merged when the table is
+read, and imports are compared with those of earlier batches.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from flightledger.operators.triggers import import_requests, valid_requests
-from flightledger.streaming.refresh_stream import QUARANTINE, quarantined_records
+from flightledger.operators.triggers import decoded_records, import_requests, rejects_of, requests_of
+from flightledger.session import Scratch
+from flightledger.streaming.refresh_stream import QUARANTINE
 from flightledger.streaming.sources import stream_table
-from flightledger.streaming.state import read_batches, write_batch
+from flightledger.streaming.state import once_per_record, read_batches, write_batch
 
 REQUESTS = T.StructType(
     [
@@ -33,28 +34,34 @@ PUBLISHED = T.StructType([T.StructField("partition_key", T.StringType()), T.Stru
 
 @dataclass
 class TriggerIntake:
-    """Decodes the trigger stream into a request table and a quarantine table."""
+    """Decodes the trigger stream into a request table and a quarantine table.
+
+    ``events`` is any streaming frame with the columns of ``trigger_events``;
+    without it, that table's folder is watched.
+    """
 
     spark: SparkSession
     tables_root: str
     state_dir: str
+    events: DataFrame | None = None
 
     def process_batch(self, events: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(self.spark, self.state_dir, "requests", REQUESTS, below=batch_id)
-        new = valid_requests(events).join(earlier.select("sequence_number"), "sequence_number", "left_anti")
-        write_batch(new.select(*REQUESTS.fieldNames()), self.state_dir, "requests", batch_id)
-        earlier_bad = read_batches(self.spark, self.state_dir, "quarantine", QUARANTINE, below=batch_id)
-        bad = quarantined_records(events).join(earlier_bad.select("sequence_number"), "sequence_number", "left_anti")
-        write_batch(bad.select(*QUARANTINE.fieldNames()), self.state_dir, "quarantine", batch_id)
+        scratch = Scratch(self.spark, "intake")
+        records = scratch.keep(decoded_records(events), "records")
+        write_batch(requests_of(records).select(*REQUESTS.fieldNames()), self.state_dir, "requests", batch_id)
+        write_batch(rejects_of(records).select(*QUARANTINE.fieldNames()), self.state_dir, "quarantine", batch_id)
+        scratch.drop("records")
 
     def requests(self) -> DataFrame:
-        return read_batches(self.spark, self.state_dir, "requests", REQUESTS).drop("batch_id")
+        return once_per_record(read_batches(self.spark, self.state_dir, "requests", REQUESTS))
 
     def quarantine(self) -> DataFrame:
-        return read_batches(self.spark, self.state_dir, "quarantine", QUARANTINE).drop("batch_id")
+        return once_per_record(read_batches(self.spark, self.state_dir, "quarantine", QUARANTINE))
 
     def run_until_caught_up(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        source = stream_table(self.spark, self.tables_root, "trigger_events", max_files_per_trigger)
+        source = self.events
+        if source is None:
+            source = stream_table(self.spark, self.tables_root, "trigger_events", max_files_per_trigger)
         q = (
             source.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", os.path.join(self.state_dir, "checkpoint"))

@@ -26,13 +26,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flightledger.functions.columns import flight_from_code
-from flightledger.operators.triggers import applied_if_stop, trigger_batch_outcome, trigger_rejects, valid_requests
+from flightledger.operators.triggers import decoded_records, outcomes_of, rejects_of, requests_before_errors, requests_of
 from flightledger.plans.batch import apply_requests, reachable_flights
 from flightledger.plans.refresh import refresh_time
+from flightledger.session import Scratch
 from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable, flight_bucket
 from flightledger.sources.tables import load_inputs, read_report
 from flightledger.streaming.sources import stream_table
-from flightledger.streaming.state import batch_refresh_time, read_batches, write_batch
+from flightledger.streaming.state import batch_refresh_time, once_per_record, read_batches, write_batch
 
 REQUEST_LOG = T.StructType(
     [
@@ -55,17 +56,14 @@ QUARANTINE = T.StructType(
 )
 
 
-def quarantined_records(events: DataFrame) -> DataFrame:
-    """Rejected records of ``events``, once per sequence number, with their first arrival."""
-    return trigger_rejects(events).drop("deliveries")
-
-
 @dataclass
 class RefreshStream:
     """The report refresh stream over ``tables_root``, keeping its state in ``state_dir``.
 
     ``on_error='skip'`` applies every valid record; ``'stop'`` applies, per
-    invocation, only the records before its first rejected one.
+    invocation, only the records before its first rejected one. ``events`` is
+    any streaming frame with the columns of ``trigger_events`` (a message
+    queue, say); without it, that table's folder is watched.
     """
 
     spark: SparkSession
@@ -73,6 +71,7 @@ class RefreshStream:
     state_dir: str
     on_error: str = "skip"
     buckets: int = DEFAULT_REPORT_BUCKETS
+    events: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.on_error not in ("skip", "stop"):
@@ -94,7 +93,7 @@ class RefreshStream:
         return read_batches(self.spark, self.state_dir, "requests", REQUEST_LOG)
 
     def quarantine(self) -> DataFrame:
-        return read_batches(self.spark, self.state_dir, "quarantine", QUARANTINE)
+        return once_per_record(read_batches(self.spark, self.state_dir, "quarantine", QUARANTINE))
 
     def outcomes(self) -> DataFrame:
         return self.spark.read.option("basePath", os.path.join(self.state_dir, "outcomes")).parquet(
@@ -105,19 +104,21 @@ class RefreshStream:
         spark = self.spark
         at = batch_refresh_time(spark, self.state_dir, batch_id)
 
-        write_batch(trigger_batch_outcome(events), self.state_dir, "outcomes", batch_id)
-        earlier_rejects = read_batches(spark, self.state_dir, "quarantine", QUARANTINE, below=batch_id)
-        new_rejects = quarantined_records(events).join(
-            earlier_rejects.select("sequence_number"), "sequence_number", "left_anti"
-        )
-        write_batch(new_rejects, self.state_dir, "quarantine", batch_id)
+        scratch = Scratch(spark, "micro-batch")
+        records = scratch.keep(decoded_records(events), "records")
+        write_batch(outcomes_of(events, records), self.state_dir, "outcomes", batch_id)
+        write_batch(rejects_of(records).select(*QUARANTINE.fieldNames()), self.state_dir, "quarantine", batch_id)
 
-        accepted = valid_requests(events) if self.on_error == "skip" else applied_if_stop(events)
+        accepted = requests_of(records) if self.on_error == "skip" else requests_before_errors(records)
         earlier = read_batches(spark, self.state_dir, "requests", REQUEST_LOG, below=batch_id)
-        new = accepted.join(earlier.select("sequence_number"), "sequence_number", "left_anti").withColumn(
+        # Only logged requests within this batch's sequence numbers can be repeated by it; the bounds prune the log's files.
+        lowest, highest = records.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+        repeatable = earlier.where(F.col("sequence_number").between(F.lit(lowest), F.lit(highest)))
+        new = accepted.join(repeatable.select("sequence_number"), "sequence_number", "left_anti").withColumn(
             "_at", refresh_time(at)
         )
         write_batch(new.select(*REQUEST_LOG.fieldNames()), self.state_dir, "requests", batch_id)
+        scratch.drop("records")
 
         new = read_batches(spark, self.state_dir, "requests", REQUEST_LOG).where(F.col("batch_id") == batch_id)
         if new.isEmpty():
@@ -154,7 +155,9 @@ class RefreshStream:
 
     def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
         self.initialise()
-        source = stream_table(self.spark, self.tables_root, "trigger_events", max_files_per_trigger)
+        source = self.events
+        if source is None:
+            source = stream_table(self.spark, self.tables_root, "trigger_events", max_files_per_trigger)
         writer = source.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", os.path.join(self.state_dir, "checkpoint")
         )

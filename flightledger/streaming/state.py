@@ -38,6 +38,19 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructTyp
     return df
 
 
+def once_per_record(seen: DataFrame) -> DataFrame:
+    """Records that several micro-batches brought, once per ``sequence_number``, with their earliest arrival.
+
+    A micro-batch only adds what it saw, so its work does not grow with the
+    history; repeats are settled here, when the table is read.
+    """
+    at = F.col("first_received_at")
+    fields = [c for c in seen.columns if c not in ("sequence_number", "first_received_at", "batch_id")]
+    first = F.min(F.struct(at.isNull().alias("_undated"), at, *fields)).alias("_r")
+    columns = [F.col(f"_r.{f}") for f in [*fields, "first_received_at"]]
+    return seen.groupBy("sequence_number").agg(first).select("sequence_number", *columns)
+
+
 def batch_refresh_time(spark: SparkSession, root: str, batch_id: int, now: dt.datetime | None = None) -> dt.datetime:
     """The refresh time of micro-batch ``batch_id``: fixed at its first run, reused on replay."""
     path = batch_path(root, "batches", batch_id)

@@ -64,6 +64,14 @@ def test_fact_scan_reads_only_the_columns_attribution_uses(spark, root):
         assert cols <= {"import_record_id", "placement_id", "ad_id", "campaign_id", "date", "impressions", "clicks"}
 
 
+def test_line_item_scope_bounds_the_dates_of_the_fact_scan(spark, root):
+    plan = _plan(attribution.expected_delivery(scope_to_line_item(load_inputs(spark, root), "LI-999001")))
+    scans = [line for line in plan.splitlines() if "raw_delivery.parquet" in line]
+    assert scans
+    for line in scans:
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,.*LessThanOrEqual\(date,", line)
+
+
 def test_line_item_filter_reaches_the_mapping_scan(spark, root):
     df = attribution.creative_attribution(scope_to_line_item(load_inputs(spark, root), "LI-999001"))
     plan = _plan(df)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flightledger.operators import triggers
+from flightledger.sources import schemas
 from flightledger.sources.tables import read_trigger_events
 from flightledger.streaming.intake import ImportRequestPublisher, TriggerIntake
 from flightledger.streaming.refresh_stream import RefreshStream
@@ -119,11 +120,16 @@ def test_trigger_intake_counts_each_record_once(spark, stream_tables, scratch):
     got = intake.run_until_caught_up(max_files_per_trigger=1)
     events = read_trigger_events(spark, src)
     valid = triggers.valid_requests(events)
-    cols = ["sequence_number", "processing_id_type", "processing_id"]
+    # The late half of the table comes first, so many first arrivals are only known from a later micro-batch.
+    cols = ["sequence_number", "processing_id_type", "processing_id", "first_received_at"]
     assert _rows(got, cols) == _rows(valid, cols)
-    qcols = ["sequence_number", "partition_key", "data", "reject_reason"]
+    qcols = ["sequence_number", "partition_key", "data", "reject_reason", "first_received_at"]
     assert _rows(intake.quarantine(), qcols) == _rows(triggers.trigger_rejects(events), qcols)
 
+    own = spark.readStream.schema(schemas.TRIGGER_EVENTS).parquet(os.path.join(root, "trigger_events.parquet"))
+    supplied = TriggerIntake(spark, "unused", os.path.join(scratch, "supplied"), events=own).run_until_caught_up()
+    assert _rows(supplied, cols) == _rows(valid, cols)
+
 
 def test_import_requests_are_published_once(spark, scratch):
     src = os.path.join(data_dir(), "sf0.01")
