@@ -14,8 +14,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightledger.operators import attribution, audits, conflicts, reconcile, report_stats, temporal, triggers
-from flightledger.plans import batch, refresh
+from flightledger.operators import (
+    accounting, attribution, audits, conflicts, derived_conflicts, reconcile, report_stats, temporal, triggers,
+)
+from flightledger.plans import batch, outcomes, refresh
 from flightledger.plans.in_place import refresh_in_place
 from flightledger.session import cut_lineage, new_run_dir
 from flightledger.sources import loaders, schemas
@@ -214,6 +216,20 @@ def flights_per_import(spark: SparkSession, root: str) -> DataFrame:
     return refresh.flights_per_import(load_inputs(spark, root))
 
 
+def stale_import_refreshes(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.stale_import_refreshes(load_inputs(spark, root))
+
+
+def delivery_accounting(spark: SparkSession, root: str) -> DataFrame:
+    return accounting.delivery_accounting(load_inputs(spark, root))
+
+
+def derive_alignment_conflicts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Derive the conflicts of the current mappings and write them as a conflict table under ``out``."""
+    found = derived_conflicts.derive_alignment_conflicts(read_table(spark, root, "placement_maps"))
+    return write_table(found, os.path.join(_out(spark, out, "derive_alignment_conflicts"), "alignment_conflicts"))
+
+
 # Report summaries -----------------------------------------------------------
 
 
@@ -376,6 +392,11 @@ def report_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = N
     return refresh.rebuild_all_flights(load_inputs(spark, root), read_report(spark, root), as_of).merge.changes()
 
 
+def refresh_line_item_changes(spark: SparkSession, root: str, li_code: str = SITEWIDE_LINE_ITEM) -> DataFrame:
+    """What a refresh of one line item would insert, replace and tombstone; nothing is written to the report."""
+    return refresh.refresh_line_item(load_inputs(spark, root), read_report(spark, root), li_code).merge.changes()
+
+
 def reconcile_report(spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     res = refresh.reconcile_report(load_inputs(spark, root), read_report(spark, root), as_of)
     return _write_refresh(spark, res, _out(spark, out, "reconcile_report"), None)
@@ -410,6 +431,19 @@ def batch_apply_triggers(
     return _write_refresh(spark, res, out, None)
 
 
+def trigger_refresh_outcomes(
+    spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Apply the trigger table's valid requests in order and log what each did; the report and its changes go to ``out``."""
+    out = _out(spark, out, "trigger_refresh_outcomes")
+    requests = triggers.valid_requests(read_trigger_events(spark, root)).select(
+        "sequence_number", "processing_id_type", "processing_id", refresh.refresh_time(as_of).alias("_at")
+    )
+    log, result = outcomes.refresh_outcomes(load_inputs(spark, root), read_report(spark, root), requests)
+    _write_refresh(spark, result, out, "all")
+    return write_table(log, os.path.join(out, "outcomes"))
+
+
 # Load jobs -------------------------------------------------------------------
 
 

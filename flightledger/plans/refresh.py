@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightledger.functions.columns import flight_from_code
@@ -70,7 +70,11 @@ def apply_refreshes(report: DataFrame, writes: DataFrame, deletes: DataFrame | N
     check, the merge and the change feed all read that copy instead of each
     re-planning and re-running the attribution.
     """
-    writes = cut_lineage(writes)
+    return merge_accepted(report, cut_lineage(writes), deletes)
+
+
+def merge_accepted(report: DataFrame, writes: DataFrame, deletes: DataFrame | None) -> RefreshResult:
+    """Merge stored ``writes`` and ``deletes``, but for those of refreshes that repeat a key."""
     rejected = repeated_key_refreshes(writes)
     ok_writes = writes.join(rejected, "_seq", "left_anti")
     ok_deletes = None if deletes is None else deletes.join(rejected, "_seq", "left_anti")
@@ -241,6 +245,17 @@ def _build_reference_sql():
         "rebuild_report_all_flights": merge_sql(EXPECTED_DELIVERY_SQL, mapped, per_flight=True),
         "reconcile_report": merge_sql(EXPECTED_DELIVERY_SQL, None, per_flight=True),
         "report_changes": _changes_sql(EXPECTED_DELIVERY_SQL, mapped),
+        "refresh_line_item_changes": _changes_sql(
+            f"SELECT * FROM ({EXPECTED_DELIVERY_SQL}) x WHERE li_code = 'LI-999001'", "SELECT '999001' AS flight_id"
+        ),
+        "stale_import_refreshes": f"""
+WITH e AS ({expected_delivery_sql(_import_facts("import_record_id IN (SELECT import_record_id FROM import_metadata)"), by_import=True)}),
+ok AS (SELECT * FROM e WHERE import_record_id NOT IN (
+  SELECT import_record_id FROM e GROUP BY import_record_id, date, flight_id, creative_id, time_zone HAVING count(*) > 1)),
+w AS (SELECT *, max(import_record_id) OVER (PARTITION BY date, flight_id, creative_id, time_zone) AS final_import_record_id FROM ok)
+SELECT import_record_id, date, flight_id, creative_id, time_zone, impressions, clicks, final_import_record_id
+FROM w WHERE import_record_id < final_import_record_id
+""",
         "flights_per_import": f"""
 SELECT import_record_id, count(*) AS n_rows, count(DISTINCT flight_id) AS n_flights,
        list_sort(list_distinct(list(flight_id))) AS flights
@@ -258,6 +273,8 @@ REBUILD_REPORT_ALL_FLIGHTS_SQL = _REFERENCE_SQL["rebuild_report_all_flights"]
 RECONCILE_REPORT_SQL = _REFERENCE_SQL["reconcile_report"]
 REPORT_CHANGES_SQL = _REFERENCE_SQL["report_changes"]
 FLIGHTS_PER_IMPORT_SQL = _REFERENCE_SQL["flights_per_import"]
+REFRESH_LINE_ITEM_CHANGES_SQL = _REFERENCE_SQL["refresh_line_item_changes"]
+STALE_IMPORT_REFRESHES_SQL = _REFERENCE_SQL["stale_import_refreshes"]
 
 
 def flights_per_import(inputs: DeliveryInputs) -> DataFrame:
@@ -267,3 +284,19 @@ def flights_per_import(inputs: DeliveryInputs) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.array_sort(F.collect_set("flight_id")).alias("flights"),
     ).select("import_record_id", "n_rows", F.size("flights").cast("bigint").alias("n_flights"), "flights")
+
+
+def stale_import_refreshes(inputs: DeliveryInputs) -> DataFrame:
+    """Report keys that an import's refresh wrote and a later import's refresh overwrote, with the lost partial sums.
+
+    Imports are refreshed in ascending id. One whose rows repeat a report key
+    is rejected, so it neither writes nor overwrites.
+    """
+    values = ["impressions", "clicks", "import_record_id"]
+    writes = cut_lineage(expected_delivery(inputs, by_import=True).select(*MATCH_KEY, *values))
+    rejected = repeated_key_refreshes(writes.withColumn("_seq", F.col("import_record_id")))
+    applied = writes.join(rejected.withColumnRenamed("_seq", "import_record_id"), "import_record_id", "left_anti")
+    final = F.max("import_record_id").over(Window.partitionBy(*MATCH_KEY))
+    return applied.withColumn("final_import_record_id", final).where("import_record_id < final_import_record_id").select(
+        "import_record_id", "date", "flight_id", "creative_id", "time_zone", "impressions", "clicks", "final_import_record_id"
+    )

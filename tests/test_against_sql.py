@@ -5,7 +5,9 @@ import os
 import pytest
 
 from flightledger import jobs
-from flightledger.operators import attribution, audits, conflicts, reconcile, report_stats, temporal, triggers
+from flightledger.operators import (
+    accounting, attribution, audits, conflicts, derived_conflicts, reconcile, report_stats, temporal, triggers,
+)
 from flightledger.plans import refresh
 from oracle import assert_same, data_dir, duck
 
@@ -49,6 +51,10 @@ CASES = {
     "flights_fully_tombstoned": (jobs.flights_fully_tombstoned, reconcile.FLIGHTS_FULLY_TOMBSTONED_SQL),
     "report_drift_by_flight": (jobs.report_drift_by_flight, reconcile.REPORT_DRIFT_BY_FLIGHT_SQL),
     "flights_per_import": (jobs.flights_per_import, refresh.FLIGHTS_PER_IMPORT_SQL),
+    "stale_import_refreshes": (jobs.stale_import_refreshes, refresh.STALE_IMPORT_REFRESHES_SQL),
+    "refresh_line_item_changes": (jobs.refresh_line_item_changes, refresh.REFRESH_LINE_ITEM_CHANGES_SQL),
+    "delivery_accounting": (jobs.delivery_accounting, accounting.DELIVERY_ACCOUNTING_SQL),
+    "derive_alignment_conflicts": (jobs.derive_alignment_conflicts, derived_conflicts.DERIVE_ALIGNMENT_CONFLICTS_SQL),
     "report_changes": (jobs.report_changes, refresh.REPORT_CHANGES_SQL),
     "report_daily_totals": (jobs.report_daily_totals, report_stats.REPORT_DAILY_TOTALS_SQL),
     "flight_totals_live": (jobs.flight_totals_live, report_stats.FLIGHT_TOTALS_LIVE_SQL),
