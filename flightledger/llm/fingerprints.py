@@ -110,8 +110,9 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = scratch.keep(next_ids(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), scratch), "pairs")
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    heads = docs.withColumnRenamed("doc_id", "next_id").join(pairs, "next_id")
-    heads = heads.select("doc_id", "next_id", "n_chars", F.substring("text", F.lit(1), third).alias("head"))
+    # Both joins need the same texts dealt by doc_id, so Spark shuffles them once.
+    heads = pairs.alias("p").join(docs.alias("t"), F.col("p.next_id") == F.col("t.doc_id"))
+    heads = heads.select("p.doc_id", "next_id", "n_chars", F.substring("t.text", F.lit(1), third).alias("head"))
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.col("head"))
     both = docs.join(heads, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited.alias("edited"))
     both = both.select(
