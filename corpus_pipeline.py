@@ -40,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out junk and toxic text to their target shares; clean text stays."""
+    """Thin out junk and toxic text where they exceed their target shares; clean text stays."""
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
-    return _without(docs, mixing.mix(docs, mixing.label_domains(labels), mixing.TARGETS).where("copies = 0"))
+    mixed = mixing.mix(docs, mixing.label_domains(labels), mixing.TARGETS, keep=mixing.KEPT)
+    return _without(docs, mixed.where("copies = 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

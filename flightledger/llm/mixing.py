@@ -2,11 +2,11 @@
 
 A classifier learned from a labelled table gives every document a probability
 for each domain. Documents then get sampling rates, as near to 1 as the
-targets allow, whose expected domain totals of words match the targets. The
-rates minimise a least-squares error by projected gradient steps. A step needs
-one total per domain from the whole corpus; a document's rate follows from
-its probabilities and the totals of earlier steps, so no rates are stored
-between steps and a lost task is simply run again.
+targets allow, whose expected domain shares of words match the targets. This
+least-squares problem is solved by projected gradient steps on one price per
+domain. A step needs a few totals from the whole corpus; a document's rate
+follows from its probabilities and the prices, so no rates are stored between
+steps and a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -26,8 +26,14 @@ from flightledger.session import Scratch
 
 #: Shares of words by domain: mostly clean text, some junk and abuse so that models can recognise them.
 TARGETS = {"clean": 0.97, "junk": 0.02, "toxic": 0.01}
+#: Text of this domain is never given up for want of the others.
+KEPT = "clean"
 TRAINING_ROWS = 8_000
-STEPS = 25
+STEPS = 50
+#: A fit ends when shares are this near to their targets.
+SHARE_ERROR = 1e-4
+#: A domain that holds less than this part of its target share counts as absent.
+NEGLIGIBLE = 1e-3
 
 
 def word_and_shape_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,65 +69,97 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, n_words long, posterior array<double>")
 
 
-def rates_after(posterior: np.ndarray, errors: list[np.ndarray], max_rate: float) -> np.ndarray:
-    """Each document's rate after projected steps against these errors, from a rate of 1."""
-    rate = np.full(len(posterior), min(1.0, max_rate))
-    for error in errors:
-        rate = np.clip(rate - posterior @ error, 0, max_rate)
-    return rate
+def rates_at(beyond: np.ndarray, prices: np.ndarray, max_rate: float) -> np.ndarray:
+    """Rates nearest to 1 when documents pay ``prices`` for what they have of each domain ``beyond`` its target share."""
+    return np.clip(min(1.0, max_rate) - beyond @ prices, 0, max_rate)
 
 
-def fit_rates(posteriors: DataFrame, targets: dict[str, float], max_rate: float = 1.0, steps: int = STEPS) -> DataFrame:
-    """Add ``rate`` (0 to ``max_rate``) so that the expected domain totals of ``n_words`` match ``targets``.
+def fit_rates(
+    posteriors: DataFrame, targets: dict[str, float], max_rate: float = 1.0, steps: int = STEPS, keep: str | None = None
+) -> DataFrame:
+    """Add ``rate`` (0 to ``max_rate``) so that the expected domain shares of ``n_words`` match ``targets``.
 
     ``posteriors`` comes from :func:`domain_posteriors` with the domains in the
     order of ``targets`` and is read once per step, so it should be a stored
-    table. The mixture is as large as the scarcest domain allows at
-    ``max_rate``. Domains without words are left out of account.
+    table. Of all rates that meet the targets, those nearest to 1 are taken.
+
+    With ``keep``, documents of that domain stay, and the other targets are
+    upper limits: scarce domains stay whole, and a document is thinned out at
+    most as far as it belongs to domains above their limits. Domains with next
+    to no words are left out of account; without any of ``keep``, all rates
+    are 1.
     """
-    wanted = np.array(list(targets.values()), float)
+    names, domains = list(targets), len(targets)
+
+    def totals(prices: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row of ``prices``: the value of the objective, words per domain, and the objective's curvature."""
 
-    def totals(errors: list[np.ndarray]) -> np.ndarray:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(wanted))
+            total = np.zeros((len(prices), 1 + domains + domains**2))
             for batch in batches:
-                posterior = np.array(batch["posterior"].flatten()).reshape(-1, len(wanted))
-                total += (np.array(batch["n_words"]) * rates_after(posterior, errors, max_rate)) @ posterior
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(wanted)), pa.int32()), pa.array(total)], ["domain", "words"])
-
-        sums = posteriors.select("n_words", "posterior").mapInArrow(add, "domain int, words double").groupBy("domain").sum("words")
-        found = {d: w for d, w in sums.collect()}
-        return np.array([found.get(d, 0.0) for d in range(len(wanted))])
-
-    available = totals([])
-    there = (available > 0) & (wanted > 0)
-    size = (max_rate * available[there] / min(1.0, max_rate) / wanted[there]).min() if there.any() else 0.0
-    goal = np.where(available > 0, wanted * size, 0.0)
-    errors: list[np.ndarray] = []
-    for _ in range(steps):
-        # Errors relative to what a domain holds make steps of size 1 safe: no eigenvalue of the problem exceeds 1.
-        error = np.divide(totals(errors) - goal, available, out=np.zeros(len(wanted)), where=available > 0)
-        if np.abs(error).max(initial=0) < 1e-4:
+                posterior = np.array(batch["posterior"].flatten()).reshape(-1, domains)
+                words, beyond = np.array(batch["n_words"], float), posterior - wanted
+                for row, price in zip(total, prices):
+                    rate = rates_at(beyond, price, max_rate)
+                    moving = words * ((rate > 0) & (rate < max_rate))
+                    row[0] += words @ ((rate - min(1.0, max_rate)) ** 2 / 2 + rate * (beyond @ price))
+                    row[1 : domains + 1] += (words * rate) @ posterior
+                    row[domains + 1 :] += ((beyond.T * moving) @ beyond).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["cell", "total"])
+
+        sums = posteriors.select("n_words", "posterior").mapInArrow(add, "cell int, total double").groupBy("cell").sum("total")
+        found = np.zeros((len(prices), 1 + domains + domains**2))
+        for cell, total in sums.collect():
+            found.flat[cell] = total
+        return found[:, 0], found[:, 1 : domains + 1], found[:, domains + 1 :].reshape(-1, domains, domains)
+
+    available = totals(np.zeros((1, domains)), np.zeros(domains))[1][0]
+    whole = available.sum()
+    available = available / (whole or 1.0)
+    wanted = np.array(list(targets.values()), float)
+    wanted = np.where(available > NEGLIGIBLE * wanted, wanted, 0.0)
+    wanted = wanted / wanted.sum() if wanted.any() else available
+    low, high = np.full(domains, -np.inf), np.full(domains, np.inf)
+    if keep is not None:
+        # At its highest price, a domain's own documents are left out and others lose what they have of it.
+        low, high = np.zeros(domains), min(1.0, max_rate) / np.maximum(1 - wanted, 1e-9)
+        high[names.index(keep)] = 0
+        if not wanted[names.index(keep)]:
+            high[:] = 0
+    price, prices = np.zeros(domains), np.zeros((1, domains))
+    for _ in range(steps if whole else 0):
+        value, words, curvature = totals(prices, wanted)
+        best = int(value.argmax())
+        price, size = prices[best], words[best].sum() or 1.0
+        slope = words[best] - wanted * words[best].sum()
+        free = ~((price <= low) & (slope <= 0) | (price >= high) & (slope >= 0))
+        if np.abs(slope[free]).max(initial=0) < SHARE_ERROR * size:
             break
-        errors.append(error)
+        # The first short step always gains; those that follow the curvature mostly gain far more.
+        short, long = slope / (2 * whole), np.zeros(domains)
+        long[free] = np.linalg.pinv(curvature[best][np.ix_(free, free)] + 1e-9 * whole * np.eye(free.sum()), hermitian=True) @ slope[free]
+        moves = [short * f for f in (0, 1, 10, 100)] + [long * f for f in (1, 0.5, 0.2, 0.05, 0.01)]
+        prices = np.clip(price + np.array(moves), low, high)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            posterior = np.array(batch["posterior"].flatten()).reshape(-1, len(wanted))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates_after(posterior, errors, max_rate))], [*batch.schema.names, "rate"])
+            posterior = np.array(batch["posterior"].flatten()).reshape(-1, domains)
+            rate = rates_at(posterior - wanted, price, max_rate)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], [*batch.schema.names, "rate"])
 
     return posteriors.mapInArrow(apply, "doc_id long, n_words long, posterior array<double>, rate double")
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], max_rate: float = 1.0) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], max_rate: float = 1.0, keep: str | None = None) -> DataFrame:
     """How often to use each of ``docs``: ``copies`` is ``rate`` rounded up or down at random by the id's hash.
 
+    ``keep`` names a domain that stays while the others are thinned out, see :func:`fit_rates`.
     Returns ``doc_id``, ``n_words``, ``posterior``, ``rate`` and ``copies``.
     Equal rows are treated alike; an empty table gives an empty result.
     """
     posteriors = Scratch(docs.sparkSession, "mixing").keep(domain_posteriors(docs, labelled, list(targets)), "posteriors")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 32)) / float(1 << 32)
-    return fit_rates(posteriors, targets, max_rate).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return fit_rates(posteriors, targets, max_rate, keep=keep).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -131,8 +169,8 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Sampling rates of all ``documents`` for the default targets, one column per domain probability."""
+    """Sampling rates of all ``documents`` for the default targets, one column per domain probability. Clean text stays."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
     labelled = label_domains(spark.read.parquet(os.path.join(root, "labels.parquet")))
     probabilities = [F.col("posterior")[i].alias(f"p_{name}") for i, name in enumerate(TARGETS)]
-    return mix(docs, labelled, TARGETS).select("doc_id", "n_words", *probabilities, "rate", "copies")
+    return mix(docs, labelled, TARGETS, keep=KEPT).select("doc_id", "n_words", *probabilities, "rate", "copies")

@@ -95,6 +95,19 @@ def test_rates_with_missing_domains_and_no_rows(spark):
     assert mixing.fit_rates(only_a.limit(0), {"a": 0.5, "b": 0.5}).count() == 0
 
 
+@pytest.mark.parametrize("toxic", [0, 1, 60])
+def test_clean_text_stays_however_scarce_the_rest_is(spark, toxic):
+    sure = {d: [1 - 2e-6 if d == e else 1e-6 for e in mixing.TARGETS] for d in mixing.TARGETS}
+    kinds = ["toxic"] * toxic + ["junk"] * 100 + ["clean"] * 900
+    rows = posteriors(spark, [(i, 100, sure[k]) for i, k in enumerate(kinds)])
+    found = mixing.fit_rates(rows, mixing.TARGETS, keep=mixing.KEPT).toPandas().sort_values("doc_id")
+    rates = found.rate.groupby(np.array(kinds)).mean()
+    assert rates["clean"] > 0.999
+    kept = rates * [kinds.count(k) for k in rates.index]
+    assert kept["junk"] / kept.sum() == pytest.approx(0.02, abs=0.001)
+    assert toxic == 0 or kept["toxic"] / kept.sum() == pytest.approx(min(0.01, toxic / kept.sum()), abs=0.001)
+
+
 def test_mixture_of_documents(spark, sf_dir):
     found = mixing.mixing_rates(spark, sf_dir).toPandas()
     assert found.doc_id.is_unique and set(found.copies) <= {0, 1}
