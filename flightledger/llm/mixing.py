@@ -11,6 +11,7 @@ steps and a lost task is simply run again.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 
@@ -35,6 +36,8 @@ SHARE_ERROR = 1e-4
 #: A domain that holds less than this part of its target share counts as absent.
 NEGLIGIBLE = 1e-3
 
+logger = logging.getLogger(__name__)
+
 
 def word_and_shape_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of words, their stems and their shapes, with each one's text."""
@@ -82,12 +85,14 @@ def fit_rates(
     ``posteriors`` comes from :func:`domain_posteriors` with the domains in the
     order of ``targets`` and is read once per step, so it should be a stored
     table. Of all rates that meet the targets, those nearest to 1 are taken.
+    Targets that no choice of documents can reach are moved towards the shares
+    of the whole table until one can.
 
     With ``keep``, documents of that domain stay, and the other targets are
     upper limits: scarce domains stay whole, and a document is thinned out at
     most as far as it belongs to domains above their limits. Domains with next
     to no words are left out of account; without any of ``keep``, all rates
-    are 1.
+    are 1. Shares that miss their targets are logged.
     """
     names, domains = list(targets), len(targets)
 
@@ -118,20 +123,26 @@ def fit_rates(
     available = available / (whole or 1.0)
     wanted = np.array(list(targets.values()), float)
     wanted = np.where(available > NEGLIGIBLE * wanted, wanted, 0.0)
-    wanted = wanted / wanted.sum() if wanted.any() else available
+    wanted = asked = wanted / wanted.sum() if wanted.any() else available
     low, high = np.full(domains, -np.inf), np.full(domains, np.inf)
     if keep is not None:
         # At its highest price, a domain's own documents are left out and others lose what they have of it.
-        low, high = np.zeros(domains), min(1.0, max_rate) / np.maximum(1 - wanted, 1e-9)
+        low, high = np.zeros(domains), min(1.0, max_rate) / np.maximum(1 - asked, 1e-9)
         high[names.index(keep)] = 0
-        if not wanted[names.index(keep)]:
+        if not asked[names.index(keep)]:
             high[:] = 0
-    price, prices = np.zeros(domains), np.zeros((1, domains))
+    price, prices, missed = np.zeros(domains), np.zeros((1, domains)), 0.0
     for _ in range(steps if whole else 0):
         value, words, curvature = totals(prices, wanted)
+        if keep is None and not words.any(1).all():
+            # Prices that no document can pay prove that no mixture has these shares.
+            wanted, price, prices = (wanted + available) / 2, np.zeros(domains), np.zeros((1, domains))
+            continue
         best = int(value.argmax())
         price, size = prices[best], words[best].sum() or 1.0
         slope = words[best] - wanted * words[best].sum()
+        gap = words[best] / size - asked
+        missed = np.abs(gap).max() if keep is None else gap[np.arange(domains) != names.index(keep)].max(initial=0)
         free = ~((price <= low) & (slope <= 0) | (price >= high) & (slope >= 0))
         if np.abs(slope[free]).max(initial=0) < SHARE_ERROR * size:
             break
@@ -140,6 +151,8 @@ def fit_rates(
         long[free] = np.linalg.pinv(curvature[best][np.ix_(free, free)] + 1e-9 * whole * np.eye(free.sum()), hermitian=True) @ slope[free]
         moves = [short * f for f in (0, 1, 10, 100)] + [long * f for f in (1, 0.5, 0.2, 0.05, 0.01)]
         prices = np.clip(price + np.array(moves), low, high)
+    if missed > 10 * SHARE_ERROR:
+        logger.warning("Shares of words miss their targets by up to %.4f", missed)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -89,6 +89,15 @@ def test_rates_meet_targets_with_soft_membership(spark):
     assert found.rate.between(0, 1).all()
 
 
+def test_rates_of_documents_that_belong_to_two_domains(spark):
+    halves = posteriors(spark, [(1, 100, [0.6, 0.4]), (2, 100, [0.4, 0.6])])
+    rates = [r.rate for r in mixing.fit_rates(halves, {"a": 0.55, "b": 0.45}).orderBy("doc_id").collect()]
+    assert np.allclose(rates, [1, 1 / 3], atol=0.01)
+    # No mixture of these has nine tenths of a: the nearest that are tried still lean that way.
+    beyond = [r.rate for r in mixing.fit_rates(halves, {"a": 0.9, "b": 0.1}).orderBy("doc_id").collect()]
+    assert beyond[0] > 0.9 and beyond[1] < beyond[0]
+
+
 def test_rates_with_missing_domains_and_no_rows(spark):
     only_a = posteriors(spark, [(1, 10, [1.0, 0.0]), (2, 0, [0.5, 0.5])])
     assert [r.rate for r in mixing.fit_rates(only_a, {"a": 0.5, "b": 0.5}).orderBy("doc_id").collect()] == [1.0, 1.0]
