@@ -36,15 +36,17 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 
 @lru_cache(maxsize=1)
 def _encoding(vocabulary: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE tokenizer file's content; special tokens' strings are ordinary text."""
+    """The encoder of a byte-level BPE tokenizer file's content. Added tokens' strings in a text become those tokens."""
     # Such files write each byte as a printable character: printable Latin-1 ones stand for themselves.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     spec = json.loads(vocabulary)
-    special = {t["content"] for t in spec["added_tokens"]}
+    if any(t[rule] for t in spec["added_tokens"] for rule in ("lstrip", "rstrip", "single_word")):
+        raise ValueError("added tokens that take in blanks or match whole words only are not supported")
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
@@ -60,11 +62,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, k
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(vocabulary.value).encode_ordinary
+        encode = _encoding(vocabulary.value).encode
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encode(text) if text else []
+                ids = encode(text, allowed_special="all") if text else []
                 ids.append(END_OF_DOCUMENT)
                 data = np.array(ids, dtype="<u4")
                 ends = range((len(ids) - 1) % size + 1, len(ids) + 1, size)

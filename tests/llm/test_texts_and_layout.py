@@ -31,9 +31,10 @@ def odd_docs(spark):
 
 def test_pieces_hold_the_tokenizers_ids(spark, odd_docs, tokenizer):
     reference = Tokenizer.from_file(tokenizer)
-    reference.encode_special_tokens = True
-    rows = packing.token_pieces(odd_docs, tokenizer, keep_ids=True).orderBy("doc_id", "piece").collect()
-    for doc_id, text in ODD:
+    marked = [(20, "<|endoftext|>"), (21, "one  <|endoftext|>  two<|endoftext|><|endoftext|>\n\n<|endoftext"), (22, "a <|ENDOFTEXT|> \n <|endoftext|>b ")]
+    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(marked, "doc_id long, text string"))
+    rows = packing.token_pieces(docs, tokenizer, keep_ids=True).orderBy("doc_id", "piece").collect()
+    for doc_id, text in ODD + marked:
         want = reference.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
         mine = [r for r in rows if r.doc_id == doc_id]
         assert [i for r in mine for i in r.ids] == want
