@@ -2,10 +2,11 @@
 
 Only terms within a band of inverse document frequency count: words that most
 texts share say nothing, words of a single text may be noise. A random lexicon
-is a set of terms whose hash has a given remainder; a document's distinct terms
-in it are sorted and hashed to one item. Texts that share most terms agree in
-some items, equal texts in all. Lexicons get sparser as documents get longer,
-so that an item always rests on one or two terms.
+is a set of terms whose hashes begin with the same bits; a document's telling
+terms in it are sorted and hashed to one item. Texts that share most terms agree
+in some items, equal texts in all. Lexicons get sparser and more numerous as
+documents get longer, so that an item always rests on a few terms and every
+telling term is in some lexicon of each size.
 """
 
 from __future__ import annotations
@@ -19,10 +20,8 @@ from flightledger.session import Scratch
 
 #: Terms count if at least this many documents and at most this share of all documents have them.
 LEAST_DOCUMENTS, GREATEST_SHARE = 2, 0.05
-#: About this many terms of a document are looked at, more by up to half an octave either way.
-SAMPLED_TERMS = 32
-#: A document's sampled terms are dealt to so many random lexicons, once for each number.
-LEXICONS = (8, 16, 32)
+#: Texts of up to about ``FEW_TERMS`` telling terms deal them to 2^b random lexicons, once for each b; longer ones use more bits.
+FEW_TERMS, LEXICON_BITS = 32, (3, 4, 5)
 
 
 def distinct_terms(text: F.Column) -> F.Column:
@@ -31,47 +30,47 @@ def distinct_terms(text: F.Column) -> F.Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def sampled(terms: F.Column) -> F.Column:
-    """Terms of a random lexicon sparse enough to leave a document about ``SAMPLED_TERMS``.
-
-    Each coarser lexicon holds the finer ones, so texts of different lengths stay comparable.
-    """
-    octave = F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)) / SAMPLED_TERMS) + 0.5)
-    rate = F.pow(F.lit(2.0), F.greatest(octave, F.lit(0))).cast("long")
-    return F.struct(rate.alias("rate"), F.filter(terms, lambda t: F.pmod(t, rate) == 0).alias("terms"))
+def document_frequencies(terms: DataFrame) -> DataFrame:
+    """How many documents have each term: ``term`` (hashed), ``documents``; ``terms`` holds each document's distinct ``terms``."""
+    return terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
 
 
-def document_frequencies(docs: DataFrame) -> DataFrame:
-    """How many of ``docs`` have each term: ``term`` (hashed), ``documents``."""
-    return docs.select(F.explode(distinct_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+def _items(lists: DataFrame) -> DataFrame:
+    """``key`` and ``items``: a 32-bit item per random lexicon that holds any of a key's ``terms``, and one for all of them."""
+    octave = F.floor(F.log2(F.greatest(F.size("terms"), F.lit(1)) / FEW_TERMS) + 0.5)
+    # Sorted terms of one lexicon are neighbours, whatever number of leading bits tells lexicons apart.
+    rows = lists.select("key", F.array_sort("terms").alias("terms"), F.greatest(octave, F.lit(0)).cast("int").alias("octave"))
+    places = F.sequence(F.lit(1), F.greatest(F.size("terms"), F.lit(1)))
 
+    def first_of_lexicon(bits: int) -> F.Column:
+        unused = F.lit(64 - bits) - F.col("octave")
+        lexicon = lambda i: F.call_function("shiftright", F.get("terms", i), unused)
+        return F.filter(places, lambda i: (i == 1) | (lexicon(i - 1) != lexicon(i - 2)))
 
-def _items(rate: F.Column, terms: F.Column) -> F.Column:
-    """One 32-bit item per random lexicon that holds any of the sorted ``terms``, and one for all of them."""
-    whole = F.array(F.hash(F.lit(0), terms))
-    for lexicons in LEXICONS:
-        modulus = rate * lexicons
-        # Sorted by lexicon and then by term, a lexicon's terms are neighbours and hash in a fixed order.
-        used = F.array_distinct(F.transform(terms, lambda t: F.pmod(t, modulus)))
-        part = F.transform(used, lambda u: F.hash(modulus, u, F.filter(terms, lambda t: F.pmod(t, modulus) == u)))
-        whole = F.concat(whole, part)
-    return F.array_sort(F.array_distinct(whole))
+    rows = rows.withColumns({f"first_{b}": first_of_lexicon(b) for b in LEXICON_BITS})
+    items = F.array(F.hash(F.lit(0), "terms"))
+    for b in LEXICON_BITS:
+        end = lambda k: F.coalesce(F.get(f"first_{b}", k + 1), F.size("terms") + 1)
+        part = F.transform(f"first_{b}", lambda i, k: F.hash(F.col("octave") + b, F.slice("terms", i, end(k) - i)))
+        items = F.concat(items, part)
+    return rows.select("key", F.array_sort(F.array_distinct(items)).alias("items"))
 
 
-def fingerprint(samples: DataFrame, frequencies: DataFrame, documents: int) -> DataFrame:
-    """``key`` and ``items`` (sorted 32-bit hashes) from ``samples`` (``key``, ``sample`` as :func:`sampled` gives it).
+def fingerprint(versions: DataFrame, frequencies: DataFrame, documents: int, scratch: Scratch) -> DataFrame:
+    """``key`` and ``items`` (sorted 32-bit hashes) from ``versions`` (``key``, distinct ``terms``).
 
-    A document without any term in the band is hashed by all its sampled
-    terms, one without terms by the empty list, so equal texts always agree.
+    A document without any term in the band is hashed by all its terms, one
+    without terms by the empty list, so equal texts always agree.
     """
-    rows = samples.select("key", F.col("sample.rate").alias("rate"), F.explode_outer("sample.terms").alias("term"))
-    band = frequencies.where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("documents") <= max(LEAST_DOCUMENTS, GREATEST_SHARE * documents)))
-    marked = rows.join(band.select("term", F.lit(True).alias("in_band")), "term", "left")
-    lists = marked.groupBy("key").agg(
-        F.first("rate").alias("rate"), F.collect_list(F.when(F.col("in_band"), F.col("term"))).alias("telling"), F.collect_list("term").alias("all")
-    )
-    terms = F.array_sort(F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("all")))
-    return lists.select("key", "rate", terms.alias("terms")).select("key", _items(F.col("rate"), F.col("terms")).alias("items"))
+    frequencies = scratch.keep(frequencies, "frequencies")
+    most = max(LEAST_DOCUMENTS, GREATEST_SHARE * documents)
+    # Common terms are few, 1 / GREATEST_SHARE times those of a mean document at most, but make up most of the rows.
+    common = frequencies.where(F.col("documents") > most).select("term")
+    band = frequencies.where(F.col("documents").between(LEAST_DOCUMENTS, most)).select("term")
+    telling = versions.select("key", F.explode("terms").alias("term")).join(F.broadcast(common), "term", "left_anti").join(band, "term")
+    telling = scratch.keep(telling.groupBy("key").agg(F.collect_list("term").alias("terms")), "telling")
+    others = versions.select("key").join(telling.select("key"), "key", "left_anti")
+    return _items(telling.unionByName(versions.join(others, "key", "left_semi")))
 
 
 def likeness(a: F.Column, b: F.Column) -> F.Column:
@@ -119,14 +118,14 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         distinct_terms(F.col("text")).alias("terms"), distinct_terms(F.col("edited")).alias("edited_terms"),
     )
-    both = scratch.keep(both.withColumns({"terms": sampled(F.col("terms")), "edited_terms": sampled(F.col("edited_terms"))}), "samples")
+    both = scratch.keep(both, "terms")
 
     # Documents have even keys, their edited copies odd ones.
     versions = both.select(F.explode(F.array(
-        F.struct((F.col("doc_id") * 2).alias("key"), F.col("terms").alias("sample")),
-        F.struct((F.col("doc_id") * 2 + 1).alias("key"), F.col("edited_terms").alias("sample")),
+        F.struct((F.col("doc_id") * 2).alias("key"), F.col("terms").alias("terms")),
+        F.struct((F.col("doc_id") * 2 + 1).alias("key"), F.col("edited_terms").alias("terms")),
     )).alias("v")).select("v.*")
-    prints = scratch.keep(fingerprint(versions, document_frequencies(docs), pairs.count()), "prints")
+    prints = scratch.keep(fingerprint(versions, document_frequencies(both), pairs.count(), scratch), "prints")
     own = prints.where("key % 2 = 0").select((F.col("key") / 2).cast("long").alias("doc_id"), F.col("items").alias("own"))
     changed = prints.where("key % 2 <> 0").select(F.floor(F.col("key") / 2).alias("doc_id"), F.col("items").alias("changed"))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from flightledger.llm import fingerprints, packing, sharding
 from flightledger.llm.arrays import BLANK_SEPARATED, Words
 from flightledger.llm.html_text import extract_text, html_to_text
+from flightledger.session import Scratch
 
 ODD = [(3, None), (1, ""), (8, "same text here"), (2, "same text here"), (9, "wörter und 12 <|endoftext|>"), (7, "long words " * 3000)]
 
@@ -116,6 +117,18 @@ def test_fingerprints_of_odd_rows(spark, odd_docs):
     assert fingerprints.edited_fingerprints(odd_docs.limit(0)).count() == 0
 
 
+def test_every_telling_term_of_a_long_text_counts(spark):
+    terms = [[int(h) for h in np.random.default_rng(5).integers(-(1 << 62), 1 << 62, 4096)] for _ in range(3)]
+    terms[1][7] += 1  # one term of 4,096 differs
+    terms[2][:2048] = [t + 1 for t in terms[2][:2048]]
+    versions = spark.createDataFrame(list(enumerate(terms)), "key long, terms array<long>")
+    known = spark.createDataFrame([(t, 2) for t in {t for row in terms for t in row}], "term long, documents long")
+    found = fingerprints.fingerprint(versions, known, 3, Scratch(spark, "long-texts")).orderBy("key").collect()
+    same, one_off, half_off = (set(r["items"]) for r in found)
+    assert same != one_off and len(same & one_off) > 0.99 * len(same)
+    assert 0.1 * len(same) < len(same & half_off) < 0.6 * len(same)
+
+
 def test_fingerprints_stand_edits(spark, sf_dir):
     found = fingerprints.document_fingerprints(spark, sf_dir).collect()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()
