@@ -1,7 +1,7 @@
 """Text quality by a vote of the most similar labelled documents.
 
-Documents become vectors of word-shape terms, weighted by how rare each term
-is, and are projected on the main directions of a labelled sample (latent
+Documents become vectors of words and word shapes, weighted by how rare each
+term is, and are projected on the main directions of a labelled sample (latent
 semantic analysis). Every document is compared with every labelled vector,
 block by block, and the labels of the nearest ones are averaged by similarity.
 """
@@ -17,23 +17,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightledger.llm.arrays import slices, text_bytes
+from flightledger.llm.arrays import LETTERS_AND_DIGITS, Words, slices, text_bytes
 from flightledger.llm.language_id import held_out
 from flightledger.llm.shapes import shape_terms
 
 #: Labelled documents that vote at most, chosen by a hash of their ids.
 VOTERS = 5_000
-TERMS = 512
+#: Columns that hashed shapes and hashed words are dealt to.
+SHAPES, WORDS = 512, 2048
+TERMS = SHAPES + WORDS
 DIRECTIONS = 24
 NEIGHBOURS = 25
 
 
 def term_vectors(batch: pa.RecordBatch) -> np.ndarray:
-    """A row per text: the square root of each hashed term's share of all terms, zero for a text without words."""
-    terms, doc = shape_terms(*text_bytes(batch["text"]))
-    cell = doc * TERMS + (terms % np.uint64(TERMS)).astype(np.int64)
-    counts = np.bincount(cell, minlength=batch.num_rows * TERMS).reshape(-1, TERMS).astype(np.float32)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    """A row per text: the square roots of each hashed shape's share of its shapes and each word's of its words."""
+    data, bounds = text_bytes(batch["text"])
+    words = Words(data, bounds, LETTERS_AND_DIGITS)
+
+    def shares(terms: np.ndarray, doc: np.ndarray, columns: int) -> np.ndarray:
+        cell = doc * columns + (terms % np.uint64(columns)).astype(np.int64)
+        counts = np.bincount(cell, minlength=batch.num_rows * columns).reshape(-1, columns).astype(np.float32)
+        return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+
+    return np.hstack([shares(*shape_terms(data, bounds), SHAPES), shares(words.hash, words.doc, WORDS)])
 
 
 @dataclass

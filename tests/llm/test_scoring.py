@@ -46,6 +46,18 @@ def test_quality_of_held_out_documents(spark, sf_dir):
     assert len(rows) > 50 and (rows.predicted == rows.quality).mean() > 0.95
 
 
+def test_quality_tells_texts_of_one_layout_by_their_words(spark):
+    # Made-up texts: plain lower-case sentences, half of them advertising.
+    rng = np.random.default_rng(11)
+    good = "river stone winter garden letter morning teacher window history village".split()
+    spam = "cheap casino bonus pills winner credit discount lottery viagra jackpot".split()
+    rows = [(i, " ".join(rng.choice(spam if i % 2 else good, 30)), 1 - i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    voters = quality.train(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "label"))
+    found = quality.score(docs.where("doc_id >= 200"), voters).collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in found]) > 0.95
+
+
 def test_toxicity_of_held_out_documents(spark, sf_dir):
     rows = held_out_rows(toxicity.toxic_documents(spark, sf_dir), spark, sf_dir, "labels", "toxic")
     toxic = rows.score[rows.toxic == 1].to_numpy()
