@@ -35,8 +35,13 @@ def trigrams(data: np.ndarray) -> np.ndarray:
     return (code * np.uint32(0x27D4EB2F)) >> np.uint32(32 - GRAM_BITS)
 
 
-def _padded(data: np.ndarray) -> np.ndarray:
-    return np.concatenate([[np.uint8(32)], data, [np.uint8(32), np.uint8(32)]]).astype(np.uint8)
+def text_trigrams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The trigram around each byte of ``data``. Texts lie between blanks, so none depends on its neighbours."""
+    of_text = np.ones(len(data) + len(bounds), bool)
+    of_text[bounds + np.arange(len(bounds))] = False
+    spaced = np.full(len(of_text), 32, np.uint8)
+    spaced[of_text] = data
+    return trigrams(spaced)[of_text[1:-1]]
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
@@ -46,11 +51,11 @@ def gram_counts(docs: DataFrame) -> DataFrame:
         totals: dict[str, np.ndarray] = {}
         for batch in slices(batches):
             data, bounds = text_bytes(batch["text"])
-            grams = trigrams(_padded(data))
+            grams = text_trigrams(data, bounds)
             langs = np.array(batch["lang"].to_pylist(), dtype=object)
             for lang in set(langs):
                 mine = np.repeat(langs == lang, np.diff(bounds))
-                counts = np.bincount(grams[1:][: len(mine)][mine], minlength=1 << GRAM_BITS)
+                counts = np.bincount(grams[mine], minlength=1 << GRAM_BITS)
                 totals[lang] = totals.get(lang, 0) + counts
         for lang, counts in totals.items():
             gram = np.flatnonzero(counts)
@@ -127,7 +132,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         for batch in slices(batches, limit=1 << 20):
             data, bounds = text_bytes(batch["text"])
-            grams = trigrams(_padded(data))
+            grams = text_trigrams(data, bounds)
             answers = np.zeros((batch.num_rows, model.weights.shape[1]), np.float32)
             for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
                 counted = grams[start:end]

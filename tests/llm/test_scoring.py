@@ -34,6 +34,14 @@ def test_language_of_odd_rows(spark, odd_docs):
     assert {(r.lang_pred, r.score) for r in nothing} == {("und", 0.0)}
 
 
+def test_language_of_a_short_text_beside_any_neighbour(spark):
+    labelled = spark.createDataFrame([("the and of with", "en"), ("der die und mit", "de")], "text string, lang string")
+    texts = ["of", "the", "of", "und", "of", "", "of", "zzz", "of"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = language_id.identify(docs, language_id.train(labelled)).collect()
+    assert len({(r.lang_pred, r.score) for r in found if texts[r.doc_id] == "of"}) == 1
+
+
 @pytest.mark.parametrize("languages", [1, 2, 4, 6, 7, 40])
 def test_codewords_are_far_apart(languages):
     code = language_id.codewords(languages)
