@@ -88,6 +88,19 @@ class Words:
         self.doc = np.repeat(np.arange(len(bounds) - 1), np.diff(self.first))
 
 
+def word_strings(folded: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of many texts as one string array, and the text each is in; bytes that are 0 in ``folded`` separate words."""
+    inside = folded != 0
+    start = inside.copy()
+    start[1:] &= ~inside[:-1]
+    cuts = bounds[:-1][bounds[:-1] < len(folded)]
+    start[cuts] = inside[cuts]
+    letters = np.ascontiguousarray(folded[inside])
+    offsets = np.append(np.flatnonzero(start[inside]), len(letters)).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters))
+    return words, np.searchsorted(bounds, np.flatnonzero(start), side="right") - 1
+
+
 def byte_table(separators: bytes, lower: bool = True) -> np.ndarray:
     """A table for :class:`Words`: these bytes separate words, A-Z count as a-z if ``lower``."""
     table = np.arange(256, dtype=np.uint8)
