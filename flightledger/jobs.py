@@ -499,6 +499,11 @@ def stream_import_triggers(spark: SparkSession, root: str, state_dir: str | None
     return ImportRequestPublisher(spark, root, _out(spark, state_dir, "stream_import_triggers")).run_until_caught_up()
 
 
+def stream_delivery_attribution(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from flightledger.streaming.attribution_stream import AttributionStream
+
+    return AttributionStream(spark, root, _out(spark, state_dir, "stream_delivery_attribution")).run_until_caught_up()
+
 
 # Further audits -------------------------------------------------------------
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightledger.sources.sinks import is_complete, path_exists
+from flightledger.sources.sinks import folder_names, is_complete, path_exists
 
 
 def batch_path(root: str, table: str, batch_id: int) -> str:
@@ -38,6 +39,11 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructTyp
     return df
 
 
+def batch_ids(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Numbers of the micro-batches that began to write ``table``, in order."""
+    return sorted(int(name.removeprefix("batch_id=")) for name in folder_names(spark, os.path.join(root, table)) if name.startswith("batch_id="))
+
+
 def once_per_record(seen: DataFrame) -> DataFrame:
     """Records that several micro-batches brought, once per ``sequence_number``, with their earliest arrival.
 
@@ -60,3 +66,37 @@ def batch_refresh_time(spark: SparkSession, root: str, batch_id: int, now: dt.da
             F.lit(when.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("refresh_time")
         ).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).first()["refresh_time"]
+
+
+class FoldedLog:
+    """A table that grows by one folder per micro-batch and is summed up now and then.
+
+    After every ``FOLD_EVERY`` batches, ``fold`` reduces all rows so far to one
+    folder, so a reader opens that and the few batches after it, however long
+    the stream has run. A replayed batch writes its folders again and reads only what lies before it.
+    """
+
+    FOLD_EVERY = 16
+
+    def __init__(self, spark: SparkSession, root: str, table: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.table, self.schema, self.fold = spark, root, table, schema, fold
+
+    def read(self, below: int | None = None) -> DataFrame:
+        """All rows of batches before ``below`` (default: of all finished ones), earlier ones folded."""
+        before = lambda ids: [n for n in ids if below is None or n < below]
+        folds = before(batch_ids(self.spark, self.root, f"{self.table}_folded"))
+        folded = next((n for n in reversed(folds) if is_complete(self.spark, batch_path(self.root, f"{self.table}_folded", n))), None)
+        paths = [] if folded is None else [batch_path(self.root, f"{self.table}_folded", folded)]
+        for n in before(batch_ids(self.spark, self.root, self.table)):
+            path = batch_path(self.root, self.table, n)
+            if (folded is None or n > folded) and is_complete(self.spark, path):
+                paths.append(path)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.select(*self.schema.fieldNames()), self.root, self.table, batch_id)
+        if (batch_id + 1) % self.FOLD_EVERY == 0:
+            folded = self.fold(self.read(below=batch_id + 1)).select(*self.schema.fieldNames())
+            write_batch(folded, self.root, f"{self.table}_folded", batch_id)
