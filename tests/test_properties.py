@@ -15,23 +15,26 @@ COLS = ["date", "flight_id", "creative_id", "impressions", "clicks", "provider",
 
 REQUESTS = [
     ("li_code", "LI-4400017"), ("li_code", "LI-4400392"), ("li_code", "XX-4400017"), ("li_code", "LI-1"),
-    ("flight_id", "4400017"), ("flight_id", "4400392"), ("flight_id", "9"),
+    ("flight_id", "4400017"), ("flight_id", "4400392"), ("flight_id", "5500000"),
     ("import_id", "1"), ("import_id", "2"), ("import_id", "3"),
 ]
 
 
 def _inputs(spark):
-    # Import 2 restates part of a cell under another ad; XX-4400017 carries flight 4400017 too.
-    facts = S.seed_facts() + [S.fact(61000450, dt.date(2025, 9, 13), 100, 1, import_id=2, ad_id=88),
-                              S.fact(61000733, dt.date(2025, 9, 12), 7, None, import_id=2, ad_id=61000733)]
-    maps = S.seed_mappings() + [S.mapping("XX-4400017", 9999999, 61000733, S.DAYS[2], S.DAYS[3])]
+    # A second import reports in another zone: more of one placement's first day, and a day of another that had none.
+    facts = S.seed_facts() + [S.fact(61000918, S.DAYS[0], 33, 3, import_id=2, ad_id=4),
+                              S.fact(61000733, S.DAYS[2], 7, None, import_id=2)]
+    # For the last two days, flight 4400017 is also served under a code with another prefix.
+    maps = S.seed_mappings() + [S.mapping("XX-4400017", 880999, 61000733, S.DAYS[2], S.DAYS[3])]
     return S.inputs(spark, facts=facts, maps=maps, imports=[S.registration(), S.registration(2, S.LONDON)])
 
 
 def _start(spark):
-    extra = S.report_row("4400017", 880105, dt.date(2025, 9, 15), 871, 871)
-    foreign = S.report_row("4400392", 880377, S.DAYS[0], 1, 1, provider="mediamind")
-    return S.report(spark, S.golden("4400392")[:2] + [extra, foreign, dict(extra, time_zone=None)])
+    dropped = S.report_row("4400017", 880500, S.DAYS[1], 64, 2)
+    return S.report(spark, [
+        dropped, dict(dropped, time_zone=None), *S.golden("4400392")[1:],
+        S.report_row("4400392", 880377, S.DAYS[0], 20, 0, provider="vidplex"),
+    ])
 
 
 def _rows(df):
