@@ -26,51 +26,64 @@ FEW_TERMS, LEXICON_BITS = 32, (3, 4, 5)
 
 def distinct_terms(text: F.Column) -> F.Column:
     """64-bit hashes of the distinct lower-case words (letters and digits) of a text."""
-    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.xxhash64(w))
+    return F.call_function("array_remove", F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def document_frequencies(terms: DataFrame) -> DataFrame:
-    """How many documents have each term: ``term`` (hashed), ``documents``; ``terms`` holds each document's distinct ``terms``."""
-    return terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+def _no_terms() -> F.Column:
+    return F.array().cast("array<bigint>")
 
 
-def _items(lists: DataFrame) -> DataFrame:
-    """``key`` and ``items``: a 32-bit item per random lexicon that holds any of a key's ``terms``, and one for all of them."""
-    octave = F.floor(F.log2(F.greatest(F.size("terms"), F.lit(1)) / FEW_TERMS) + 0.5)
+class Lexicon:
+    """The terms of ``docs`` (``doc_id``, ``text``) that are telling: those within the band of document frequency.
+
+    Instead of asking for every term of every document whether it is telling,
+    which would move them all, it tells documents which of their terms are not.
+    A term of a single document names that document. Common terms are few:
+    of documents with ``n`` terms each, at most ``n / GREATEST_SHARE`` terms reach that share. Up to ``MOST_LISTED``
+    are listed for all tasks; if there are more, documents get lists of their own.
+    """
+
+    MOST_LISTED = 10_000
+
+    def __init__(self, docs: DataFrame, documents: int, scratch: Scratch):
+        held = docs.select("doc_id", F.explode(distinct_terms(F.col("text"))).alias("term"))
+        counted = held.groupBy("term").agg(F.count("*").alias("documents"), F.min("doc_id").alias("holder"))
+        self.frequencies = scratch.keep(counted, "frequencies")
+        self.most = max(LEAST_DOCUMENTS, GREATEST_SHARE * documents)
+        common = self.frequencies.where(F.col("documents") > self.most).select("term")
+        listed = common.limit(self.MOST_LISTED + 1).collect()
+        self._listed = [r["term"] for r in listed] if len(listed) <= self.MOST_LISTED else []
+        outside = self.frequencies.where(F.col("documents") < LEAST_DOCUMENTS).select(F.col("holder").alias("doc_id"), "term")
+        if len(listed) > self.MOST_LISTED:
+            outside = outside.unionByName(held.join(common, "term").select("doc_id", "term"))
+        #: ``outside``: terms of each ``doc_id`` that are not telling, listed ones left out.
+        self.outside = outside.groupBy("doc_id").agg(F.collect_list("term").alias("outside"))
+
+    def telling(self, terms: F.Column, outside: F.Column) -> F.Column:
+        """``terms`` without listed common terms and those ``outside``."""
+        return F.array_except(terms, F.concat(F.coalesce(outside, _no_terms()), F.array(*map(F.lit, self._listed)).cast("array<bigint>")))
+
+
+def _with_items(df: DataFrame, terms: str, items: str) -> DataFrame:
+    """Replace column ``terms`` by ``items``: a sorted 32-bit item per random lexicon that holds any of them, and one for all."""
+    octave = F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)) / FEW_TERMS) + 0.5)
     # Sorted terms of one lexicon are neighbours, whatever number of leading bits tells lexicons apart.
-    rows = lists.select("key", F.array_sort("terms").alias("terms"), F.greatest(octave, F.lit(0)).cast("int").alias("octave"))
-    places = F.sequence(F.lit(1), F.greatest(F.size("terms"), F.lit(1)))
+    rows = df.withColumns({terms: F.array_sort(terms), "octave": F.greatest(octave, F.lit(0)).cast("int")})
+    places = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)))
 
     def first_of_lexicon(bits: int) -> F.Column:
         unused = F.lit(64 - bits) - F.col("octave")
-        lexicon = lambda i: F.call_function("shiftright", F.get("terms", i), unused)
+        lexicon = lambda i: F.call_function("shiftright", F.get(terms, i), unused)
         return F.filter(places, lambda i: (i == 1) | (lexicon(i - 1) != lexicon(i - 2)))
 
     rows = rows.withColumns({f"first_{b}": first_of_lexicon(b) for b in LEXICON_BITS})
-    items = F.array(F.hash(F.lit(0), "terms"))
+    found = F.array(F.hash(F.lit(0), terms))
     for b in LEXICON_BITS:
-        end = lambda k: F.coalesce(F.get(f"first_{b}", k + 1), F.size("terms") + 1)
-        part = F.transform(f"first_{b}", lambda i, k: F.hash(F.col("octave") + b, F.slice("terms", i, end(k) - i)))
-        items = F.concat(items, part)
-    return rows.select("key", F.array_sort(F.array_distinct(items)).alias("items"))
-
-
-def fingerprint(versions: DataFrame, frequencies: DataFrame, documents: int, scratch: Scratch) -> DataFrame:
-    """``key`` and ``items`` (sorted 32-bit hashes) from ``versions`` (``key``, distinct ``terms``).
-
-    A document without any term in the band is hashed by all its terms, one
-    without terms by the empty list, so equal texts always agree.
-    """
-    frequencies = scratch.keep(frequencies, "frequencies")
-    most = max(LEAST_DOCUMENTS, GREATEST_SHARE * documents)
-    # Common terms are few, 1 / GREATEST_SHARE times those of a mean document at most, but make up most of the rows.
-    common = frequencies.where(F.col("documents") > most).select("term")
-    band = frequencies.where(F.col("documents").between(LEAST_DOCUMENTS, most)).select("term")
-    telling = versions.select("key", F.explode("terms").alias("term")).join(F.broadcast(common), "term", "left_anti").join(band, "term")
-    telling = scratch.keep(telling.groupBy("key").agg(F.collect_list("term").alias("terms")), "telling")
-    others = versions.select("key").join(telling.select("key"), "key", "left_anti")
-    return _items(telling.unionByName(versions.join(others, "key", "left_semi")))
+        end = lambda k: F.coalesce(F.get(f"first_{b}", k + 1), F.size(terms) + 1)
+        part = F.transform(f"first_{b}", lambda i, k: F.hash(F.col("octave") + b, F.slice(terms, i, end(k) - i)))
+        found = F.concat(found, part)
+    return rows.withColumn(items, F.array_sort(F.array_distinct(found))).drop(terms, "octave", *[f"first_{b}" for b in LEXICON_BITS])
 
 
 def likeness(a: F.Column, b: F.Column) -> F.Column:
@@ -108,28 +121,40 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "fingerprints")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = scratch.keep(next_ids(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), scratch), "pairs")
+    lexicon = Lexicon(docs, pairs.count(), scratch)
     third = F.floor(F.col("n_chars") / 3).cast("int")
     # Both joins need the same texts dealt by doc_id, so Spark shuffles them once.
-    heads = pairs.alias("p").join(docs.alias("t"), F.col("p.next_id") == F.col("t.doc_id"))
-    heads = heads.select("p.doc_id", "next_id", "n_chars", F.substring("t.text", F.lit(1), third).alias("head"))
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.col("head"))
-    both = docs.join(heads, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited.alias("edited"))
+    known = docs.join(lexicon.outside, "doc_id", "left")
+    heads = pairs.alias("p").join(known.alias("t"), F.col("p.next_id") == F.col("t.doc_id"))
+    heads = heads.select("p.doc_id", "next_id", "n_chars", F.substring("t.text", F.lit(1), third).alias("head"), F.col("outside").alias("next_outside"))
+    both = known.join(heads, "doc_id").withColumn("tail", F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third))
+    terms, edited_terms = distinct_terms(F.col("text")), distinct_terms(F.concat("tail", "head"))
+
+    # Words at the seam and at the end of the edited text may be new to it.
+    word = r"^[\p{L}\p{N}]*+"
+    last = lambda text: F.reverse(F.regexp_extract(F.reverse(text), word, 0))
+    edges = F.array(F.concat(last(F.col("tail")), F.regexp_extract("head", word, 0)), last(F.col("head")))
     both = both.select(
-        "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        distinct_terms(F.col("text")).alias("terms"), distinct_terms(F.col("edited")).alias("edited_terms"),
+        "doc_id", "next_id", "n_chars", F.sha2(F.concat("tail", "head"), 256).alias("edited_sha256"), "outside",
+        F.concat(F.coalesce("outside", _no_terms()), F.coalesce("next_outside", _no_terms())).alias("edited_outside"),
+        terms.alias("all"), edited_terms.alias("edited_all"), F.array_distinct(F.transform(edges, lambda w: F.xxhash64(F.lower(w)))).alias("edges"),
     )
-    both = scratch.keep(both, "terms")
-
-    # Documents have even keys, their edited copies odd ones.
-    versions = both.select(F.explode(F.array(
-        F.struct((F.col("doc_id") * 2).alias("key"), F.col("terms").alias("terms")),
-        F.struct((F.col("doc_id") * 2 + 1).alias("key"), F.col("edited_terms").alias("terms")),
-    )).alias("v")).select("v.*")
-    prints = scratch.keep(fingerprint(versions, document_frequencies(both), pairs.count(), scratch), "prints")
-    own = prints.where("key % 2 = 0").select((F.col("key") / 2).cast("long").alias("doc_id"), F.col("items").alias("own"))
-    changed = prints.where("key % 2 <> 0").select(F.floor(F.col("key") / 2).alias("doc_id"), F.col("items").alias("changed"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    return both.drop("terms", "edited_terms").join(own, "doc_id").join(changed, "doc_id").join(following, "next_id").select(
+    both = both.withColumns({"telling": lexicon.telling(F.col("all"), F.col("outside")), "edited": lexicon.telling(F.col("edited_all"), F.col("edited_outside"))})
+    # A text without any telling term is known by all its terms.
+    both = both.withColumn("telling", F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("all")))
+    few = F.size("edited") <= F.size("edges")
+    both = _with_items(both.withColumn("edited_all", F.when(few, F.col("edited_all"))).drop("all", "outside", "edited_outside"), "telling", "own")
+    both = scratch.keep(both, "versions")
+
+    asked = both.select("doc_id", F.explode("edges").alias("term"))
+    band = lexicon.frequencies.where(F.col("documents").between(LEAST_DOCUMENTS, lexicon.most)).select("term")
+    unknown = asked.join(band, "term", "left_anti").groupBy("doc_id").agg(F.collect_list("term").alias("unknown"))
+    prints = both.join(unknown, "doc_id", "left").withColumn("edited", F.array_except("edited", F.coalesce("unknown", _no_terms())))
+    prints = prints.withColumn("edited", F.when(F.size("edited") > 0, F.col("edited")).otherwise(F.col("edited_all"))).drop("edited_all", "edges", "unknown")
+    prints = scratch.keep(_with_items(prints, "edited", "changed"), "prints")
+    scratch.drop("versions", "frequencies", "pairs", "ranges")
+    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
+    return prints.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"),
     )

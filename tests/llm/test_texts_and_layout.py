@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightledger.llm import fingerprints, packing, sharding
 from flightledger.llm.arrays import BLANK_SEPARATED, Words
 from flightledger.llm.html_text import extract_text, html_to_text
-from flightledger.session import Scratch
 
 ODD = [(3, None), (1, ""), (8, "same text here"), (2, "same text here"), (9, "wörter und 12 <|endoftext|>"), (7, "long words " * 3000)]
 
@@ -117,14 +117,35 @@ def test_fingerprints_of_odd_rows(spark, odd_docs):
     assert fingerprints.edited_fingerprints(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("listed", [10_000, 3])
+def test_fingerprints_hash_the_terms_in_the_band(spark, sf_dir, monkeypatch, listed):
+    """As when every term of both versions is looked up, whatever ids look like and however common terms are told."""
+    monkeypatch.setattr(fingerprints.Lexicon, "MOST_LISTED", listed)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).orderBy(F.desc("doc_id")).collect()
+    texts = [r["text"] for r in docs]
+    edited = [t[: len(t) - len(t) // 3] + n[: len(t) // 3] for t, n in zip(texts, texts[1:] + texts[:1])]
+    large = [(1 << 62) - k if k % 2 else -(1 << 62) - k for k in range(len(texts))]
+    order = sorted(range(len(texts)), key=lambda k: -large[k])
+    ids = dict(zip(range(len(texts)), (large[k] for k in order)))
+    own = spark.createDataFrame([(ids[k], t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(own).collect()}
+
+    versions = spark.createDataFrame([(k, v, t) for v, all_texts in enumerate((texts, edited)) for k, t in enumerate(all_texts)], "k int, v int, text string")
+    versions = versions.withColumn("terms", fingerprints.distinct_terms(F.col("text"))).drop("text").cache()
+    held = versions.select("k", "v", F.explode("terms").alias("term"))
+    band = held.where("v = 0").groupBy("term").count().where(F.col("count").between(2, 0.05 * len(texts)))
+    telling = held.join(band, "term").groupBy("k", "v").agg(F.collect_list("term").alias("telling"))
+    plain = versions.join(telling, ["k", "v"], "left").withColumn("terms", F.coalesce("telling", "terms"))
+    for r in fingerprints._with_items(plain, "terms", "items").select("k", "v", fingerprints.as_text(F.col("items")).alias("print")).collect():
+        assert found[ids[r["k"]]]["edited_fingerprint" if r["v"] else "fingerprint"] == r["print"]
+
+
 def test_every_telling_term_of_a_long_text_counts(spark):
     terms = [[int(h) for h in np.random.default_rng(5).integers(-(1 << 62), 1 << 62, 4096)] for _ in range(3)]
     terms[1][7] += 1  # one term of 4,096 differs
     terms[2][:2048] = [t + 1 for t in terms[2][:2048]]
     versions = spark.createDataFrame(list(enumerate(terms)), "key long, terms array<long>")
-    known = spark.createDataFrame([(t, 2) for t in {t for row in terms for t in row}], "term long, documents long")
-    found = fingerprints.fingerprint(versions, known, 3, Scratch(spark, "long-texts")).orderBy("key").collect()
-    same, one_off, half_off = (set(r["items"]) for r in found)
+    same, one_off, half_off = (set(r["items"]) for r in fingerprints._with_items(versions, "terms", "items").orderBy("key").collect())
     assert same != one_off and len(same & one_off) > 0.99 * len(same)
     assert 0.1 * len(same) < len(same & half_off) < 0.6 * len(same)
 
