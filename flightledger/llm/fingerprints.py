@@ -96,7 +96,7 @@ def as_text(items: F.Column) -> F.Column:
 
 
 def next_ids(ids: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id`` and ``next_id``, the next smaller id; the smallest is followed by the greatest. ``ids`` are unique."""
+    """Add ``next_id`` to ``ids`` (unique ``doc_id``): the next smaller id; the smallest is followed by the greatest."""
     parts = int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = ids.repartitionByRange(parts, F.desc("doc_id")).withColumn("part", F.spark_partition_id())
     ranges = scratch.keep(ranges, "ranges")
@@ -106,7 +106,7 @@ def next_ids(ids: DataFrame, scratch: Scratch) -> DataFrame:
     follow = firsts.select("part", after.alias("after")).join(F.broadcast(greatest))
     within = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
     return ranges.withColumn("within", within).join(follow, "part").select(
-        "doc_id", "n_chars", F.coalesce("within", "after", "greatest").alias("next_id")
+        *ids.columns, F.coalesce("within", "after", "greatest").alias("next_id")
     )
 
 
@@ -120,42 +120,41 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "fingerprints")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = scratch.keep(next_ids(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), scratch), "pairs")
+    third = F.floor(F.char_length("text") / 3).cast("int")
+    tail = F.substring("text", F.lit(1), F.char_length("text") - third)
+    word = r"^[\p{L}\p{N}]*+"
+    last_word = lambda text: F.reverse(F.regexp_extract(F.reverse(text), word, 0))
+    ids = docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), third.alias("third"), last_word(tail).alias("cut_word"))
+    pairs = scratch.keep(next_ids(ids, scratch), "pairs")
     lexicon = Lexicon(docs, pairs.count(), scratch)
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    # Both joins need the same texts dealt by doc_id, so Spark shuffles them once.
+
+    # All joins need the same texts dealt by doc_id, so Spark shuffles them once.
     known = docs.join(lexicon.outside, "doc_id", "left")
-    heads = pairs.alias("p").join(known.alias("t"), F.col("p.next_id") == F.col("t.doc_id"))
-    heads = heads.select("p.doc_id", "next_id", "n_chars", F.substring("t.text", F.lit(1), third).alias("head"), F.col("outside").alias("next_outside"))
-    both = known.join(heads, "doc_id").withColumn("tail", F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third))
-    terms, edited_terms = distinct_terms(F.col("text")), distinct_terms(F.concat("tail", "head"))
+    follows = F.col("p.next_id") == F.col("t.doc_id")
+    head = F.substring("t.text", F.lit(1), F.col("third")).alias("head")
 
-    # Words at the seam and at the end of the edited text may be new to it.
-    word = r"^[\p{L}\p{N}]*+"
-    last = lambda text: F.reverse(F.regexp_extract(F.reverse(text), word, 0))
-    edges = F.array(F.concat(last(F.col("tail")), F.regexp_extract("head", word, 0)), last(F.col("head")))
-    both = both.select(
-        "doc_id", "next_id", "n_chars", F.sha2(F.concat("tail", "head"), 256).alias("edited_sha256"), "outside",
-        F.concat(F.coalesce("outside", _no_terms()), F.coalesce("next_outside", _no_terms())).alias("edited_outside"),
-        terms.alias("all"), edited_terms.alias("edited_all"), F.array_distinct(F.transform(edges, lambda w: F.xxhash64(F.lower(w)))).alias("edges"),
-    )
-    both = both.withColumns({"telling": lexicon.telling(F.col("all"), F.col("outside")), "edited": lexicon.telling(F.col("edited_all"), F.col("edited_outside"))})
-    # A text without any telling term is known by all its terms.
-    both = both.withColumn("telling", F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("all")))
-    few = F.size("edited") <= F.size("edges")
-    both = _with_items(both.withColumn("edited_all", F.when(few, F.col("edited_all"))).drop("all", "outside", "edited_outside"), "telling", "own")
-    both = scratch.keep(both, "versions")
-
-    asked = both.select("doc_id", F.explode("edges").alias("term"))
+    # The words at the seam and at the end of an edited text may be new to it, so they are looked up.
+    ends = pairs.alias("p").join(docs.alias("t"), follows).select("p.doc_id", "cut_word", head)
+    edges = F.array(F.concat("cut_word", F.regexp_extract("head", word, 0)), last_word(F.col("head")))
+    edges = ends.select("doc_id", F.explode(F.array_distinct(F.transform(edges, lambda w: F.xxhash64(F.lower(w))))).alias("term"))
     band = lexicon.frequencies.where(F.col("documents").between(LEAST_DOCUMENTS, lexicon.most)).select("term")
-    unknown = asked.join(band, "term", "left_anti").groupBy("doc_id").agg(F.collect_list("term").alias("unknown"))
-    prints = both.join(unknown, "doc_id", "left").withColumn("edited", F.array_except("edited", F.coalesce("unknown", _no_terms())))
-    prints = prints.withColumn("edited", F.when(F.size("edited") > 0, F.col("edited")).otherwise(F.col("edited_all"))).drop("edited_all", "edges", "unknown")
-    prints = scratch.keep(_with_items(prints, "edited", "changed"), "prints")
-    scratch.drop("versions", "frequencies", "pairs", "ranges")
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    return prints.join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
+    unknown = edges.join(band, "term", "left_anti").groupBy("doc_id").agg(F.collect_list("term").alias("unknown"))
+
+    def with_print(df: DataFrame, text: F.Column, outside: F.Column, name: str) -> DataFrame:
+        """Add the fingerprint of ``text``. Without any telling term, all its terms make it."""
+        df = df.withColumn("terms", distinct_terms(text)).withColumn("telling", lexicon.telling(F.col("terms"), outside))
+        df = df.withColumn("telling", F.when(F.size("telling") > 0, F.col("telling")).otherwise(F.col("terms"))).drop("terms")
+        return _with_items(df, "telling", name)
+
+    printed = with_print(known, F.col("text"), F.col("outside"), "own")
+    heads = pairs.alias("p").join(printed.alias("t"), follows).select(
+        "p.doc_id", "n_chars", head, F.col("outside").alias("next_outside"), F.col("own").alias("following")
+    )
+    both = printed.join(heads, "doc_id").join(unknown, "doc_id", "left").withColumn("edited", F.concat(tail, "head"))
+    outside = F.concat(*[F.coalesce(c, _no_terms()) for c in ("outside", "next_outside", "unknown")])
+    return with_print(both, F.col("edited"), outside, "changed").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"),
     )
 
