@@ -3,16 +3,18 @@
 Pages become element trees with the tags that HTML lets authors leave out;
 the trees are rendered without what the page hides. Blocks stand on lines of
 their own, lists keep their marks and nesting, and table cells line up in
-columns.
+columns, with lines of their own and across as many columns and rows as they span.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +24,18 @@ _TOKEN = re.compile(
     r"<!--(?:>|->|.*?(?:-->|--!>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|</[^>]*>?", re.S
 )
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_REMOVED = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup. Only that of textarea shows.
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = set("head script style title template noscript iframe noembed noframes datalist audio video canvas object svg math".split())
+HIDDEN = set(
+    "head script style title template noscript iframe noembed noframes datalist audio video canvas "
+    # of drawings and formulas: what is defined but not drawn, and notes
+    "defs desc metadata symbol annotation annotation-xml".split()
+)
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCK = SPACED | set(
     "html body address article aside center details dialog dd div dt fieldset figcaption footer form header hgroup legend li main menu nav "
@@ -63,7 +70,18 @@ class Element:
         if "hidden" not in low and "none" not in low and "collapse" not in low:
             return False
         found = self.named()
-        return "hidden" in found or bool(_INVISIBLE.search(found.get("style", ""))) or self.tag == "input"
+        return "hidden" in found or bool(_REMOVED.search(found.get("style", ""))) or self.tag == "input"
+
+    def visibility(self) -> bool | None:
+        """Whether the element says that it, and what it holds, can be seen or not; None leaves it as it is."""
+        if "visibility" not in self.attributes.lower():
+            return None
+        said = _VISIBILITY.findall(self.named().get("style", ""))
+        return said[-1].lower() == "visible" if said else None
+
+    def span(self, name: str, most: int) -> int:
+        found = re.match(r"\s*\d{1,9}", self.named().get(name, "")) if name in self.attributes.lower() else None
+        return min(int(found[0]), most) if found else 1
 
     def named(self) -> dict[str, str]:
         found: dict[str, str] = {}
@@ -181,23 +199,28 @@ class Page:
 
 def render(root: Element) -> str:
     """The visible text of a tree. Elements are visited with a stack of their own, however deeply they nest."""
-    pages, tables, lists = [Page()], [], []
+    pages, tables, lists, seen = [Page()], [], [], [True]
     keep = 0
     todo: list[tuple[Element | str, bool]] = [(root, False)]
     while todo:
         node, leaving = todo.pop()
         page = pages[-1]
         if isinstance(node, str):
-            page.text(node, keep > 0)
+            if seen[-1]:
+                page.text(node, keep > 0)
             continue
         tag = node.tag
         if not leaving:
             if node.hidden():
                 continue
+            if (visible := node.visibility()) is not None:
+                seen.append(visible)
             todo.append((node, True))
             todo.extend((child, False) for child in reversed(node.children))
             if tag == "br":
                 page.line()
+            elif tag == "text":  # a label in a drawing
+                page.block(1)
             elif tag in ("td", "th") and tables:
                 pages.append(Page())
                 keep, node.children = 0, [keep]
@@ -222,19 +245,20 @@ def render(root: Element) -> str:
             elif tag == "dd":
                 page.indent += 1
             continue
+        if node.visibility() is not None:
+            seen.pop()
         if tag in ("td", "th") and tables:
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(" ".join("".join(pages.pop().parts).split()))
+            tables[-1][-1].append(Cell("".join(pages.pop().parts), node.span("colspan", 1000), node.span("rowspan", 65534)))
             keep = node.children[0]
             continue
         if tag == "table":
-            rows = [row for row in tables.pop() if any(row)]
-            widths = [max(map(len, column)) for column in _columns(rows)]
-            for row in rows:
-                page.block(1)
-                page.begin()
-                page.parts.append("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
+            for line in lay_out(tables.pop()):
+                page.line()
+                if line:
+                    page.begin()
+                    page.parts.append(line)
         elif tag in ("pre", "textarea"):
             keep -= 1
         elif tag in ("ul", "ol", "menu"):
@@ -245,13 +269,67 @@ def render(root: Element) -> str:
             page.indent -= not lists
         elif tag == "dd":
             page.indent -= 1
-        if tag in BLOCK:
+        if tag in BLOCK or tag == "text":
             page.block(2 if tag in SPACED and not (lists and tag in ("ul", "ol")) else 1)
     return "".join(pages[0].parts)
 
 
-def _columns(rows: list[list[str]]) -> list[list[str]]:
-    return [[row[i] for row in rows if i < len(row)] for i in range(max(map(len, rows), default=0))]
+class Cell:
+    """Text of a table cell and how many columns and rows it spans; 0 rows are all that follow."""
+
+    __slots__ = ("lines", "columns", "rows", "start")
+
+    def __init__(self, text: str, columns: int, rows: int):
+        self.lines = [line.rstrip() for line in text.split("\n")] if text.strip() else []
+        self.columns, self.rows, self.start = max(columns, 1), rows or 65534, 0
+
+
+def _place(rows: list[list[Cell]]) -> None:
+    """Set the column in which each cell starts, past the cells that reach down from rows above."""
+    reaching: list[tuple[int, int, int]] = []  # first column, column after the last, first row without it
+    for number, row in enumerate(rows):
+        reaching = sorted(r for r in reaching if r[2] > number)
+        column, passed, new = 0, 0, []
+        for cell in row:
+            while passed < len(reaching) and reaching[passed][0] <= column:
+                column = max(column, reaching[passed][1])
+                passed += 1
+            cell.start, column = column, column + cell.columns
+            if cell.rows > 1:
+                new.append((cell.start, column, number + cell.rows))
+        reaching += new
+
+
+def lay_out(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table with its cells in columns. Only in a row with one filled cell do lines stay blank."""
+    _place(rows)
+    starts = sorted({cell.start for row in rows for cell in row if cell.lines})
+    width = dict.fromkeys(starts, 0)
+    place = {start: i for i, start in enumerate(starts)}
+    follows = lambda cell: bisect_left(starts, cell.start + cell.columns)
+    filled = [[cell for cell in row if cell.lines] for row in rows]
+    spanning = []
+    for cell in (cell for row in filled for cell in row):
+        if follows(cell) == place[cell.start] + 1:
+            width[cell.start] = max(width[cell.start], *map(len, cell.lines))
+        elif follows(cell) < len(starts):
+            spanning.append(cell)
+    for cell in spanning:  # what does not fit widens the last column it spans
+        covered = starts[place[cell.start] : follows(cell)]
+        width[covered[-1]] += max(0, max(map(len, cell.lines)) - sum(width[c] + 2 for c in covered) + 2)
+    left = dict(zip(starts, accumulate((width[c] + 2 for c in starts), initial=0)))
+    lines = []
+    for row in filled:
+        if len(row) > 1:
+            for cell in row:
+                cell.lines = [line for line in cell.lines if line]
+        for i in range(max((len(cell.lines) for cell in row), default=0)):
+            line = ""
+            for cell in row:
+                if i < len(cell.lines) and cell.lines[i]:
+                    line = line.ljust(left[cell.start]) + cell.lines[i]
+            lines.append(line)
+    return lines
 
 
 def html_to_text(html: str | None) -> str:
@@ -260,7 +338,11 @@ def html_to_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the whole visible ``text`` of each row of ``pages``; a null page has an empty text."""
+    """``page_id``, ``url`` and the whole visible ``text`` of each row of ``pages``.
+
+    A null page has an empty text, repeated rows are rendered each time, other
+    columns are ignored, and an empty table gives an empty result.
+    """
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -71,7 +71,9 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS
     equal keys are linked, a null key links with nothing. Shards hold equally
     many rows or one more. A key with more rows than a shard holds gathers
     only as far as there is free room; full shards do not swap rows. An empty table gives an empty result.
+    Other columns stay; ones named ``shard`` or ``slot`` are replaced.
     """
+    nodes = nodes.drop("shard", "slot")
     scratch = Scratch(nodes.sparkSession, "sharding")
     nodes = scratch.keep(nodes, "nodes")
     total = nodes.count()

@@ -179,6 +179,16 @@ PAGES = {
     "<head><title>no</title></head><h1>Head</h1>text": "Head\n\ntext",
     "</p></div>stray<td>cell": "straycell",
     "": "",
+    "a<svg><title>no</title><defs><text>no</text></defs><text>Axis <tspan>x</tspan></text><text>42</text></svg>b": "a\nAxis x\n42\nb",
+    "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>": "x=2",
+    "<object data=x>instead</object>": "instead",
+    "<table><tr><td><p>one<p>two<ul><li>x<li>y</ul><td>side</table>": "one  side\ntwo\n- x\n- y",
+    "<table><tr><td><p>one<p>two</table>": "one\n\ntwo",
+    "<table><tr><td colspan=2>wide<td>c<tr><td>a<td>b<td>d</table>": "wide  c\na  b  d",
+    "<table><tr><td rowspan=2>down<td>b<tr><td>c<tr><td>d<td>e</table>": "down  b\n      c\nd     e",
+    "<table><tr><td><pre>if a:\n    b</pre><td>code</table>": "if a:  code\n    b",
+    "<div style='visibility:hidden'>no<b style='visibility: visible'>yes<i>too</i></b>no</div>": "yestoo",
+    "<table><tr><td>a<td colspan=900000000>b<td rowspan=0>c<tr><td>d</table>": "a  b  c\nd",
 }
 
 
@@ -189,13 +199,13 @@ def test_page_layout(html):
 
 def test_deep_and_broken_pages(spark):
     assert html_to_text("<div>" * 50_000 + "deep") == "deep"
-    pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p", "x"), (3, "u", "<b>z", "x")], "page_id long, url string, html string, text string")
-    assert [(r.page_id, r.text) for r in extract_text(pages).orderBy("page_id").collect()] == [(1, ""), (2, ""), (3, "z")]
+    pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p", "x"), (3, "u", "<b>z", "x"), (3, "u", "<b>z", "x")], "page_id long, url string, html string, text string")
+    assert [(r.page_id, r.text) for r in extract_text(pages).orderBy("page_id").collect()] == [(1, ""), (2, ""), (3, "z"), (3, "z")]
     assert extract_text(pages.limit(0)).count() == 0
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<table>", "</table>", "<tr>", "<td>", "</td>", "<ul>", "</ul>", "<li>", "<pre>", "</pre>", "<b hidden>", "</b>", "<dd>", "<br>", "w"]), max_size=30))
+@given(st.lists(st.sampled_from(["<p>", "</p>", "<table>", "</table>", "<tr>", "<td>", "<td colspan=2>", "<td rowspan=3>", "</td>", "<ul>", "</ul>", "<li>", "<pre>", "</pre>", "<b hidden>", "</b>", "<dd>", "<br>", "w"]), max_size=30))
 def test_any_order_of_tags_is_rendered(tags):
     text = html_to_text("".join(tags))
     assert text.count("w") <= tags.count("w")
