@@ -318,10 +318,13 @@ def _write_refresh(
     return table.read()
 
 
-def _in_place(spark: SparkSession, table: str, reachable: DataFrame, fn, job: str) -> DataFrame:
-    """Refresh an existing bucketed report table at ``table``, rewriting only reachable buckets."""
+def _in_place(spark: SparkSession, table: str, reachable: DataFrame, fn, out: str) -> DataFrame:
+    """Refresh an existing bucketed report table at ``table``, rewriting only reachable buckets.
+
+    ``out`` gets the change feed and the rejected refreshes; running the job again with it finishes a run that broke off.
+    """
     report = ReportTable(spark, table)
-    refresh_in_place(report, reachable, fn, os.path.join(new_run_dir(spark, job), "staging"))
+    refresh_in_place(report, reachable, fn, out)
     return report.read()
 
 
@@ -343,7 +346,7 @@ def refresh_line_item(
     if table:
         flights = spark.createDataFrame([(li_code[3:],)], "flight_id string")
         fn = partial(refresh.refresh_line_item, inputs, li_code=li_code, as_of=as_of)
-        return _in_place(spark, table, flights, fn, "refresh_line_item")
+        return _in_place(spark, table, flights, fn, _out(spark, out, "refresh_line_item"))
     res = refresh.refresh_line_item(inputs, read_report(spark, root), li_code, as_of)
     return _write_refresh(spark, res, _out(spark, out, "refresh_line_item"), "all")
 
@@ -357,7 +360,7 @@ def refresh_flight(
     if table:
         flights = spark.createDataFrame([(flight_id,)], "flight_id string")
         fn = partial(refresh.refresh_flight, inputs, flight_id=flight_id, as_of=as_of)
-        return _in_place(spark, table, flights, fn, "refresh_flight")
+        return _in_place(spark, table, flights, fn, _out(spark, out, "refresh_flight"))
     res = refresh.refresh_flight(inputs, read_report(spark, root), flight_id, as_of)
     return _write_refresh(spark, res, _out(spark, out, "refresh_flight"), "all")
 
@@ -373,7 +376,7 @@ def refresh_import(
     if table:
         flights = batch.reachable_flights(inputs, _one_request(spark, "import_id", str(import_record_id)))
         fn = partial(refresh.refresh_import, inputs, import_record_id=import_record_id, as_of=as_of)
-        return _in_place(spark, table, flights, fn, "refresh_import")
+        return _in_place(spark, table, flights, fn, _out(spark, out, "refresh_import"))
     res = refresh.refresh_import(inputs, read_report(spark, root), import_record_id, as_of)
     return _write_refresh(spark, res, _out(spark, out, "refresh_import"), "written")
 
@@ -424,9 +427,7 @@ def batch_apply_triggers(
     at = refresh.refresh_time(as_of)
     if table:
         fn = partial(batch.apply_requests, inputs, requests=cut_lineage(requests), at=at)
-        report = ReportTable(spark, table)
-        refresh_in_place(report, batch.reachable_flights(inputs, requests), fn, os.path.join(out, "staging"))
-        return report.read()
+        return _in_place(spark, table, batch.reachable_flights(inputs, requests), fn, out)
     res = batch.apply_requests(inputs, read_report(spark, root), requests, at)
     return _write_refresh(spark, res, out, None)
 

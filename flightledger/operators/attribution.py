@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from flightledger.functions.columns import covers, flight_from_code, id_text, is_active, placement_id_of
 from flightledger.operators.conflicts import drop_withheld, fallback_codes, keep_withheld, self_conflicts
 from flightledger.operators.facts import current_facts, facts_of_imports, placement_day_totals
+from flightledger.operators.temporal import covered_days
 from flightledger.sources.tables import DeliveryInputs
 
 CURRENT_FACTS_SQL = """
@@ -205,16 +206,9 @@ def conflict_withheld_delivery(inputs: DeliveryInputs) -> DataFrame:
 
 
 def self_conflict_days(conflicts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Distinct ``(li_code, report_date)`` inside a self conflict of a fallback line item.
-
-    The calendar has a fixed size (about 14 months of days), so it is
-    broadcast and the range join runs as a nested loop over the small conflict
-    side; a range ending in 2099 costs nothing extra.
-    """
-    ranges = self_conflicts(conflicts).join(fallback_codes(conflicts), "li_code", "left_semi").alias("c")
-    cal = F.broadcast(calendar.select("report_date")).alias("k")
-    cond = covers(F.col("k.report_date"), F.col("c.date_start"), F.col("c.date_end"))
-    return ranges.join(cal, cond).select("c.li_code", "k.report_date").distinct()
+    """Distinct ``(li_code, report_date)`` inside a self conflict of a fallback line item."""
+    ranges = self_conflicts(conflicts).join(fallback_codes(conflicts), "li_code", "left_semi")
+    return covered_days(ranges, calendar).select("li_code", "report_date").distinct()
 
 
 def fallback_placement_days(inputs: DeliveryInputs) -> DataFrame:
@@ -256,10 +250,21 @@ def expected_delivery(inputs: DeliveryInputs, by_import: bool = False) -> DataFr
 
 
 def temporal_mapping_join(inputs: DeliveryInputs) -> DataFrame:
-    """Every current fact paired with every active mapping valid on its day."""
-    facts = current_facts(inputs.raw_delivery, ["import_record_id", "impressions", "clicks"]).alias("f")
-    maps = attributable_mappings(inputs.placement_maps).alias("m")
-    cond = (F.col("f.placement_id") == F.col("m.placement_id")) & covers(
+    """Every current fact paired with every active mapping valid on its day.
+
+    Facts and mappings meet by placement and month, so a placement's delivery is
+    spread over as many tasks as it has months. Mappings are cut to the delivery period first.
+    """
+    raw = inputs.raw_delivery
+    facts = current_facts(raw, ["import_record_id", "impressions", "clicks"])
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    first, last = (raw.agg(of("date")).scalar() for of in (F.min, F.max))
+    reaches = (F.col("date_start") <= F.col("date_end")) & (F.col("date_start") <= last) & (F.col("date_end") >= first)
+    months = F.sequence(month(F.greatest("date_start", first)), month(F.least("date_end", last)))
+    maps = attributable_mappings(inputs.placement_maps)
+    maps = maps.withColumn("month", F.explode(F.when(reaches, months).otherwise(F.array().cast("array<int>")))).alias("m")
+    facts = facts.withColumn("month", month(F.col("date"))).alias("f")
+    cond = (F.col("f.placement_id") == F.col("m.placement_id")) & (F.col("f.month") == F.col("m.month")) & covers(
         F.col("f.date"), F.col("m.date_start"), F.col("m.date_end")
     )
     return facts.join(maps, cond).select(

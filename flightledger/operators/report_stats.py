@@ -64,12 +64,11 @@ def report_provider_split(report: DataFrame, owned: str = OWNED_PROVIDER) -> Dat
     )
 
 
-def approx_placements_per_flight(inputs: DeliveryInputs, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct placements per flight among surviving creative matches.
+def approx_placements_per_flight(inputs: DeliveryInputs) -> DataFrame:
+    """Distinct placements per flight among surviving creative matches.
 
-    Uses mergeable HLL sketches (``hll_sketch_agg``): they stay exact while a
-    flight has few placements (list mode), and with ``lg_config_k=14`` the
-    relative standard error beyond that is under 1%.
+    The conflict test needs each placement-day of a line item once anyway, so
+    the count that follows is exact at no further cost worth saving by an estimate.
     """
     totals = placement_day_zone_totals(inputs).alias("t")
     maps = attributable_mappings(inputs.placement_maps).alias("m")
@@ -78,11 +77,8 @@ def approx_placements_per_flight(inputs: DeliveryInputs, lg_config_k: int = 14)
     )
     used = totals.join(maps, cond).select("t.date", "m.li_code", "t.placement_id").distinct()
     kept = drop_withheld(used, inputs.alignment_conflicts)
-    return (
-        kept.groupBy(flight_from_code(F.col("li_code")).alias("flight_id"))
-        .agg(F.hll_sketch_agg("placement_id", lg_config_k).alias("_sketch"))
-        .select("flight_id", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_placements"))
-    )
+    placements = kept.select(flight_from_code(F.col("li_code")).alias("flight_id"), "placement_id").distinct()
+    return placements.groupBy("flight_id").agg(F.count("*").cast("double").alias("approx_placements"))
 
 
 def approx_daily_impression_quantiles(inputs: DeliveryInputs, accuracy: int = 10000) -> DataFrame:

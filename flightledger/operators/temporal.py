@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightledger.functions.columns import covers, id_text
-from flightledger.operators.attribution import active_mappings
+from flightledger.functions.columns import id_text, is_active
 
 CALENDAR_MAPPING_DAYS_SQL = """
 SELECT m.li_code, m.creative_rtb_id, m.date_start, m.date_end, m.vendor, m.vendor_id, k.report_date
@@ -35,17 +34,24 @@ SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS re
 """
 
 
-def calendar_mapping_days(maps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each active mapping expanded to the calendar days it covers.
+def covered_days(ranges: DataFrame, calendar: DataFrame, start: str = "date_start", end: str = "date_end") -> DataFrame:
+    """``ranges`` with a row for each ``report_date`` of the calendar that they cover.
 
-    The calendar has a fixed size and is broadcast; the range condition runs
-    as a nested loop against it, so reversed ranges give nothing and a range
-    ending in 2099 stops at the last calendar day.
+    Ranges are cut to the calendar's first and last day, spelled out day by day
+    and joined on the day, so an end in 2099 costs no more than the calendar's.
+    Reversed ranges and ones with a null bound cover nothing.
     """
-    m = active_mappings(maps).alias("m")
-    k = F.broadcast(calendar.select("report_date")).alias("k")
-    return m.join(k, covers(F.col("k.report_date"), F.col("m.date_start"), F.col("m.date_end"))).select(
-        "m.li_code", "m.creative_rtb_id", "m.date_start", "m.date_end", "m.vendor", "m.vendor_id", "k.report_date"
+    first, last = (calendar.agg(of("report_date")).scalar() for of in (F.min, F.max))
+    reaches = (F.col(start) <= F.col(end)) & (F.col(start) <= last) & (F.col(end) >= first)
+    days = F.sequence(F.greatest(F.col(start), first), F.least(F.col(end), last))
+    spelled = ranges.withColumn("report_date", F.explode(F.when(reaches, days).otherwise(F.array().cast("array<date>"))))
+    return spelled.join(calendar.select("report_date"), "report_date")
+
+
+def calendar_mapping_days(maps: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each active mapping expanded to the calendar days it covers."""
+    return covered_days(maps.where(is_active(maps.is_deleted)), calendar).select(
+        "li_code", "creative_rtb_id", "date_start", "date_end", "vendor", "vendor_id", "report_date"
     )
 
 

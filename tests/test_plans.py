@@ -49,6 +49,13 @@ def test_no_python_and_no_nested_loop_over_facts(spark, root, name):
     assert "CartesianProduct" not in plan
 
 
+@pytest.mark.parametrize("name", ["calendar_mapping_days", "fallback_placement_days", "flight_fallback", "temporal_mapping_join"])
+def test_ranges_are_joined_on_days_or_months(spark, root, name):
+    plan = _plan(getattr(jobs, name)(spark, root))
+    assert "NestedLoopJoin" not in plan
+    assert name != "temporal_mapping_join" or re.search(r"Join \[placement_id#\d+L?, month#\d+\]", plan)
+
+
 def test_fact_scan_reads_only_the_columns_attribution_uses(spark, root):
     plan = _plan(jobs.creative_attribution(spark, root))
     schemas = [
