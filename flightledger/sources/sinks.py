@@ -70,11 +70,19 @@ class ReportTable:
 
     ``buckets`` counts when the table is created. The count is stored with the
     table, and an existing table is always read and written with its own.
+    ``extra`` names columns kept beside the report's own, for jobs that need to
+    know more about a row; ``read`` leaves them out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_REPORT_BUCKETS):
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = DEFAULT_REPORT_BUCKETS, extra: tuple[T.StructField, ...] = ()
+    ):
         self.spark = spark
         self.path = path
+        self._schema = T.StructType(
+            [*schemas.DELIVERY_REPORT.fields, *extra, T.StructField("flight_bucket", T.IntegerType())]
+        )
+        self._columns = [*schemas.REPORT_COLUMNS, *(field.name for field in extra)]
         self._new_buckets = buckets
         self._stored_buckets: int | None = None
         # Readers of the table skip names that begin with an underscore.
@@ -92,16 +100,16 @@ class ReportTable:
         return is_complete(self.spark, self.path) and is_complete(self.spark, self._layout)
 
     def read(self) -> DataFrame:
-        schema = T.StructType([*schemas.DELIVERY_REPORT.fields, T.StructField("flight_bucket", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.path).select(*schemas.REPORT_COLUMNS)
+        return self.spark.read.schema(self._schema).parquet(self.path).select(*schemas.REPORT_COLUMNS)
 
     def _bucketed(self, df: DataFrame, buckets: int) -> DataFrame:
-        """Rows with their bucket, shuffled so each bucket is written by one task (one file)."""
-        return (
-            df.select(*schemas.REPORT_COLUMNS)
-            .withColumn("flight_bucket", flight_bucket(F.col("flight_id"), buckets))
-            .repartition("flight_bucket")
-        )
+        """Rows with their bucket, shuffled so that a bucket lies together.
+
+        Adaptive execution splits a bucket above the advisory partition size
+        among several tasks and files, and lets one task write several small ones.
+        """
+        rows = df.withColumn("flight_bucket", flight_bucket(F.col("flight_id"), buckets))
+        return rows.hint("rebalance", F.col("flight_bucket"))
 
     def create(self, report: DataFrame, replace_unfinished: bool = False) -> None:
         """Write the whole report as the table's first version.
@@ -110,7 +118,8 @@ class ReportTable:
         unfinished (no success marker) when ``replace_unfinished`` is set.
         """
         mode = "overwrite" if replace_unfinished and not self.exists() else "errorifexists"
-        self._bucketed(report, self._new_buckets).write.mode(mode).partitionBy("flight_bucket").parquet(self.path)
+        rows = report.select(*self._columns)
+        self._bucketed(rows, self._new_buckets).write.mode(mode).partitionBy("flight_bucket").parquet(self.path)
         count = self.spark.range(1).select(F.lit(self._new_buckets).cast("int").alias("buckets"))
         count.write.parquet(self._layout)
         self._stored_buckets = self._new_buckets
@@ -122,26 +131,37 @@ class ReportTable:
 
     def rows_of_buckets(self, buckets: list[int]) -> DataFrame:
         """Current rows of the listed buckets; the literal filter prunes partitions at the scan."""
-        schema = T.StructType([*schemas.DELIVERY_REPORT.fields, T.StructField("flight_bucket", T.IntegerType())])
-        table = self.spark.read.schema(schema).parquet(self.path)
-        return table.where(F.col("flight_bucket").isin(buckets)).select(*schemas.REPORT_COLUMNS)
+        table = self.spark.read.schema(self._schema).parquet(self.path)
+        return table.where(F.col("flight_bucket").isin(buckets)).select(*self._columns)
 
     def in_buckets(self, df: DataFrame, buckets: list[int]) -> DataFrame:
         return df.where(flight_bucket(F.col("flight_id"), self.buckets).isin(buckets))
 
-    def replace_buckets(self, new_rows: DataFrame, staging: str) -> None:
-        """Swap in ``new_rows`` as the complete contents of the buckets they fall in.
+    def stage(self, new_rows: DataFrame, staging: str) -> DataFrame:
+        """Store the complete new contents of some buckets in ``staging``; a finished copy there is kept.
 
         ``staging`` must be unique to this step (for instance named by batch
-        id); a finished staging copy is reused, so replaying the step after a
-        crash swaps the same rows in again.
+        id). Columns that the table lacks are stored too and returned.
         """
         if not is_complete(self.spark, staging):
             self._bucketed(new_rows, self.buckets).write.mode("overwrite").partitionBy("flight_bucket").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        stored = T.StructType([*new_rows.schema.fields, self._schema["flight_bucket"]])
+        return self.spark.read.schema(stored).parquet(staging)
+
+    def swap_in(self, staged: DataFrame) -> None:
+        """Replace the buckets that ``staged`` holds rows of."""
         (
-            staged.write.mode("overwrite")
+            staged.select(*self._columns, "flight_bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("flight_bucket")
             .parquet(self.path)
         )
+
+    def replace_buckets(self, new_rows: DataFrame, staging: str) -> None:
+        """Swap in ``new_rows`` as the complete contents of the buckets they fall in.
+
+        A finished copy in ``staging`` is reused, so replaying the step after a
+        crash swaps the same rows in again.
+        """
+        self.swap_in(self.stage(new_rows, staging))

@@ -1,13 +1,13 @@
 """Keeping the report current from the trigger stream.
 
 Each micro-batch decodes its records, quarantines the rejects, logs the new
-valid requests (once per sequence number) and rewrites the report buckets
-those requests touch. A bucket's contents are recomputed from the starting
-report and every logged request that reaches it, applied in ascending
-sequence number; a record that arrives late therefore still takes its place
-by sequence number, and a record delivered again adds nothing. Inputs are
-re-read in every micro-batch, so a refresh sees the facts and mappings as
-they are when it runs.
+valid requests (once per sequence number) and merges their effects into the
+report buckets they touch. Report rows and flights carry the sequence number
+of what last wrote or tombstoned them, so a record that arrives late still
+takes its place by sequence number, at the cost of its own batch; a record
+delivered again adds nothing. Inputs are re-read in every micro-batch, so a
+refresh sees the facts and mappings as they are when it runs. What each batch
+changed in the report is logged.
 
 Every output of micro-batch N is written under ``batch_id=N`` (or staged
 under that name before the bucket swap), and its refresh time is fixed the
@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from flightledger.functions.columns import flight_from_code
+from flightledger.operators.sequenced_merge import CHANGES, TOMBSTONES, WRITTEN_BY, last_tombstones, merge_in_sequence
 from flightledger.operators.triggers import decoded_records, outcomes_of, rejects_of, requests_before_errors, requests_of
-from flightledger.plans.batch import apply_requests, reachable_flights
-from flightledger.plans.refresh import refresh_time
+from flightledger.plans.batch import reachable_flights, request_effects
+from flightledger.plans.refresh import refresh_time, repeated_key_refreshes
 from flightledger.session import Scratch
-from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable, flight_bucket
+from flightledger.sources.sinks import DEFAULT_REPORT_BUCKETS, ReportTable
 from flightledger.sources.tables import load_inputs, read_report
 from flightledger.streaming.sources import stream_table
-from flightledger.streaming.state import batch_refresh_time, once_per_record, read_batches, write_batch
+from flightledger.streaming.state import FoldedLog, batch_path, batch_refresh_time, once_per_record, read_batches, write_batch
 
 REQUEST_LOG = T.StructType(
     [
@@ -55,6 +55,15 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# The least and greatest sequence number that each micro-batch logged.
+LOGGED_RANGES = T.StructType(
+    [
+        T.StructField("logged_in", T.LongType()),
+        T.StructField("lowest", T.StringType()),
+        T.StructField("highest", T.StringType()),
+    ]
+)
+
 
 @dataclass
 class RefreshStream:
@@ -76,15 +85,15 @@ class RefreshStream:
     def __post_init__(self) -> None:
         if self.on_error not in ("skip", "stop"):
             raise ValueError("on_error must be 'skip' or 'stop'")
-        self.base = ReportTable(self.spark, os.path.join(self.state_dir, "base"), self.buckets)
-        self.table = ReportTable(self.spark, os.path.join(self.state_dir, "report"), self.buckets)
+        self.table = ReportTable(self.spark, os.path.join(self.state_dir, "report"), self.buckets, extra=(WRITTEN_BY,))
+        self.tombstones = FoldedLog(self.spark, self.state_dir, "tombstones", TOMBSTONES, last_tombstones)
+        self.ranges = FoldedLog(self.spark, self.state_dir, "ranges", LOGGED_RANGES, lambda rows: rows.coalesce(1))
 
     def initialise(self) -> None:
-        """Snapshot the starting report once; a restart keeps the snapshot and the report."""
-        if not self.base.exists():
-            self.base.create(read_report(self.spark, self.tables_root), replace_unfinished=True)
+        """Copy the starting report once; a restart goes on with the copy."""
         if not self.table.exists():
-            self.table.create(self.base.read(), replace_unfinished=True)
+            start = read_report(self.spark, self.tables_root)
+            self.table.create(start.withColumn(WRITTEN_BY.name, F.lit(None).cast("string")), replace_unfinished=True)
 
     def report(self) -> DataFrame:
         return self.table.read()
@@ -92,6 +101,10 @@ class RefreshStream:
     def requests(self) -> DataFrame:
         return read_batches(self.spark, self.state_dir, "requests", REQUEST_LOG)
 
+    def changes(self) -> DataFrame:
+        """Every report row that a micro-batch inserted, replaced or tombstoned, as it stood afterwards."""
+        return read_batches(self.spark, self.state_dir, "changes", CHANGES)
+
     def quarantine(self) -> DataFrame:
         return once_per_record(read_batches(self.spark, self.state_dir, "quarantine", QUARANTINE))
 
@@ -110,48 +123,47 @@ class RefreshStream:
         write_batch(rejects_of(records).select(*QUARANTINE.fieldNames()), self.state_dir, "quarantine", batch_id)
 
         accepted = requests_of(records) if self.on_error == "skip" else requests_before_errors(records)
-        earlier = read_batches(spark, self.state_dir, "requests", REQUEST_LOG, below=batch_id)
-        # Only logged requests within this batch's sequence numbers can be repeated by it; the bounds prune the log's files.
-        lowest, highest = records.agg(F.min("sequence_number"), F.max("sequence_number")).first()
-        repeatable = earlier.where(F.col("sequence_number").between(F.lit(lowest), F.lit(highest)))
-        new = accepted.join(repeatable.select("sequence_number"), "sequence_number", "left_anti").withColumn(
-            "_at", refresh_time(at)
-        )
-        write_batch(new.select(*REQUEST_LOG.fieldNames()), self.state_dir, "requests", batch_id)
+        bounds = records.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+        new = accepted.join(self._logged_between(*bounds, batch_id), "sequence_number", "left_anti")
+        write_batch(new.withColumn("_at", refresh_time(at)).select(*REQUEST_LOG.fieldNames()), self.state_dir, "requests", batch_id)
         scratch.drop("records")
 
-        new = read_batches(spark, self.state_dir, "requests", REQUEST_LOG).where(F.col("batch_id") == batch_id)
-        if new.isEmpty():
+        new = spark.read.schema(REQUEST_LOG).parquet(batch_path(self.state_dir, "requests", batch_id))
+        lowest, highest = new.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+        self.ranges.write(spark.createDataFrame([(batch_id, lowest, highest)], LOGGED_RANGES), batch_id)
+        if lowest is None:
+            self.tombstones.write(spark.createDataFrame([], TOMBSTONES), batch_id)
             return
-        inputs = load_inputs(spark, self.tables_root)
-        touched = self.table.touched(reachable_flights(inputs, new))
-        staging = os.path.join(self.state_dir, "staging", f"batch_id={batch_id}")
-
-        if self._arrived_in_order(earlier, new):
-            # Every new request comes after all logged ones: applying just them to
-            # the current report is the same as replaying the whole log.
-            start, requests = self.table, new
-        else:
-            # A late request: recompute the touched buckets from the starting
-            # report with every logged request that reaches them, in order.
-            log = read_batches(spark, self.state_dir, "requests", REQUEST_LOG).where(
-                F.col("batch_id") <= F.lit(batch_id)
-            )
-            kind = F.col("processing_id_type")
-            flight = F.when(kind == "li_code", flight_from_code(F.col("processing_id"))).otherwise(
-                F.col("processing_id")
-            )
-            start = self.base
-            requests = log.where((kind == "import_id") | flight_bucket(flight, self.table.buckets).isin(touched))
-        merged = apply_requests(inputs, start.rows_of_buckets(touched), requests.drop("batch_id")).report
-        self.table.replace_buckets(self.table.in_buckets(merged, touched), staging)
-
-    @staticmethod
-    def _arrived_in_order(earlier: DataFrame, new: DataFrame) -> bool:
-        """Whether every new sequence number exceeds every logged one (two scalars)."""
-        last = earlier.agg(F.max("sequence_number")).first()[0]
-        first = new.agg(F.min("sequence_number")).first()[0]
-        return last is None or first > last
+        self._merge(new, batch_id, scratch)
+
+    def _logged_between(self, lowest: str | None, highest: str | None, batch_id: int) -> DataFrame:
+        """Sequence numbers that earlier micro-batches logged, from those whose range meets the given one."""
+        meets = (F.col("lowest") <= F.lit(highest)) & (F.col("highest") >= F.lit(lowest))
+        batches = [r["logged_in"] for r in self.ranges.read(below=batch_id).where(meets).collect()]
+        if not batches:
+            return self.spark.createDataFrame([], "sequence_number string")
+        paths = [batch_path(self.state_dir, "requests", n) for n in batches]
+        return self.spark.read.schema(REQUEST_LOG).parquet(*paths).select("sequence_number")
+
+    def _merge(self, requests: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        """Merge the effects of ``requests`` into the report buckets they reach, and log what changed."""
+        inputs = load_inputs(self.spark, self.tables_root)
+        touched = self.table.touched(reachable_flights(inputs, requests))
+        writes, deletes = request_effects(inputs, requests)
+        writes = scratch.keep(writes, "writes")
+        rejected = repeated_key_refreshes(writes)
+        self.tombstones.write(last_tombstones(deletes.join(rejected, "_seq", "left_anti")), batch_id)
+
+        merged = merge_in_sequence(
+            self.table.rows_of_buckets(touched),
+            writes.join(rejected, "_seq", "left_anti"),
+            self.tombstones.read(below=batch_id + 1),
+        )
+        merged = self.table.in_buckets(merged, touched)
+        staged = self.table.stage(merged, os.path.join(self.state_dir, "staging", f"batch_id={batch_id}"))
+        write_batch(staged.where("action is not null").select(*CHANGES.fieldNames()), self.state_dir, "changes", batch_id)
+        self.table.swap_in(staged)
+        scratch.drop("writes")
 
     def start(self, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
         self.initialise()

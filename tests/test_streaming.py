@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from flightledger.operators import triggers
+from flightledger.operators.sequenced_merge import replay_changes
 from flightledger.sources import schemas
-from flightledger.sources.tables import read_trigger_events
+from flightledger.sources.tables import read_report, read_trigger_events
 from flightledger.streaming.intake import ImportRequestPublisher, TriggerIntake
 from flightledger.streaming.refresh_stream import RefreshStream
 from oracle import _norm, data_dir, duck
@@ -78,9 +79,12 @@ def test_stream_with_late_records_and_a_restart_equals_batch(spark, stream_table
     final = stream.run_until_caught_up(max_files_per_trigger=1)
     assert _rows(final, NO_TIME) == _model(src)
     times = {r["refresh_time"] for r in spark.read.parquet(os.path.join(state, "batches")).collect()}
-    changed = final.where("provider = 'doubleclick'").exceptAll(stream.base.read())
+    start = read_report(spark, root)
+    changed = final.where("provider = 'doubleclick'").exceptAll(start)
     assert {r["updated_at"] for r in changed.collect()} <= times
 
+    assert _rows(replay_changes(start, stream.changes()), REPORT_COLUMNS) == _rows(final, REPORT_COLUMNS)
+
     # Replaying the last finished micro-batch leaves the report exactly as it was.
     before = _rows(final, REPORT_COLUMNS)
     commits = os.path.join(state, "checkpoint", "commits")
