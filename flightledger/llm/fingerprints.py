@@ -70,14 +70,16 @@ def _with_items(df: DataFrame, terms: str, items: str) -> DataFrame:
     octave = F.floor(F.log2(F.greatest(F.size(terms), F.lit(1)) / FEW_TERMS) + 0.5)
     # Sorted terms of one lexicon are neighbours, whatever number of leading bits tells lexicons apart.
     rows = df.withColumns({terms: F.array_sort(terms), "octave": F.greatest(octave, F.lit(0)).cast("int")})
-    places = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(terms), F.lit(1)))
 
-    def first_of_lexicon(bits: int) -> F.Column:
-        unused = F.lit(64 - bits) - F.col("octave")
-        lexicon = lambda i: F.call_function("shiftright", F.get(terms, i), unused)
-        return F.filter(places, lambda i: (i == 1) | (lexicon(i - 1) != lexicon(i - 2)))
+    def opens_lexicon(i: F.Column, bits: int) -> F.Column:
+        lexicon = lambda place: F.call_function("shiftright", F.get(terms, place), F.lit(64 - bits) - F.col("octave"))
+        return (i == 1) | (lexicon(i - 1) != lexicon(i - 2))
 
-    rows = rows.withColumns({f"first_{b}": first_of_lexicon(b) for b in LEXICON_BITS})
+    # A lexicon of fewer bits begins where one of more bits does.
+    for b in sorted(LEXICON_BITS, reverse=True):
+        rows = rows.withColumn(f"first_{b}", F.filter(starts, lambda i: opens_lexicon(i, b)))
+        starts = F.col(f"first_{b}")
     found = F.array(F.hash(F.lit(0), terms))
     for b in LEXICON_BITS:
         end = lambda k: F.coalesce(F.get(f"first_{b}", k + 1), F.size(terms) + 1)
@@ -92,7 +94,7 @@ def likeness(a: F.Column, b: F.Column) -> F.Column:
 
 
 def as_text(items: F.Column) -> F.Column:
-    return F.array_join(F.transform(items, lambda i: F.lpad(F.hex(F.pmod(i.cast("long"), F.lit(1 << 32))), 8, "0")), "")
+    return F.array_join(items.cast("array<string>"), " ")
 
 
 def next_ids(ids: DataFrame, scratch: Scratch) -> DataFrame:
