@@ -428,7 +428,7 @@ def batch_apply_triggers(
     if table:
         fn = partial(batch.apply_requests, inputs, requests=cut_lineage(requests), at=at)
         return _in_place(spark, table, batch.reachable_flights(inputs, requests), fn, out)
-    res = batch.apply_requests(inputs, read_report(spark, root), requests, at)
+    res = batch.apply_all_requests(inputs, read_report(spark, root), requests.withColumn("_at", at)).result
     return _write_refresh(spark, res, out, None)
 
 

@@ -36,6 +36,15 @@ def current_facts(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return out.select(*order)
 
 
+def by_placement_day(raw: DataFrame) -> DataFrame:
+    """Raw rows with the columns that totals need, all rows of a placement's day together.
+
+    Placement and day are part of the fact key and of every total's key, so the
+    dedupe and the totals that follow need no further shuffle.
+    """
+    return raw.select(*FACT_KEY, "import_record_id", "impressions", "clicks").repartition("placement_id", "date")
+
+
 def facts_of_imports(facts: DataFrame, import_ids: DataFrame | None) -> DataFrame:
     """Restrict current facts to those whose winning import is in ``import_ids``."""
     if import_ids is None:

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightledger import OWNED_PROVIDER
@@ -136,6 +136,44 @@ def merge_report(
     return MergeResult(report=merged, written=feed, tombstoned=tombstoned)
 
 
+def meet_writes(report: DataFrame, writes: DataFrame) -> DataFrame:
+    """Owned rows and all writes of a batch in one frame, each with what its key has; one shuffle for any number of uses.
+
+    ``writes`` has :data:`WRITE_COLUMNS` and ``_first``, the first occurrence of
+    its request. Owned rows have no ``_seq``. Added per key: ``_w`` and
+    ``_first_write``, its last and first write, and ``_held``, its owned rows.
+    """
+    values = [*MATCH_KEY, "impressions", "clicks"]
+    start = owned_report(report).select(*values, "updated_at", "is_deleted")
+    written = writes.select(*values, F.col("_at").alias("updated_at"), F.lit(False).alias("is_deleted"), "_seq", "_first")
+    key = Window.partitionBy(*MATCH_KEY)
+    return start.unionByName(written, allowMissingColumns=True).select(
+        "*",
+        F.max("_seq").over(key).alias("_w"),
+        F.min("_first").over(key).alias("_first_write"),
+        F.count_if(F.col("_seq").isNull()).over(key).alias("_held"),
+    )
+
+
+def merge_met(report: DataFrame, met: DataFrame, deletes: DataFrame, owned: str = OWNED_PROVIDER) -> MergeResult:
+    """The merge of :func:`merge_report` from the stored result of :func:`meet_writes`."""
+    last = met.where(F.col("_w").isNull() | (F.col("_seq") == F.col("_w")))
+    rows = last.join(last_deletes(deletes), "flight_id", "left")
+    gone = F.col("_d").isNotNull() & (F.col("_w").isNull() | (F.col("_d") > F.col("_w")))
+    rows = rows.select(
+        *MATCH_KEY, "impressions", "clicks", F.lit(owned).alias("provider"), "_w", "_held", gone.alias("_gone"),
+        F.when(gone, F.col("_dat")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(gone, True).otherwise(F.col("is_deleted")).alias("is_deleted"),
+    )
+    rest = report.where(~is_owned(F.col("provider"), owned))
+    action = F.when(F.col("_gone"), "tombstone").when(F.col("_held") > 0, "replace").otherwise("insert")
+    return MergeResult(
+        report=rest.select(*REPORT_COLUMNS).unionByName(rows.select(*REPORT_COLUMNS)),
+        written=rows.where("_w is not null").select(action.alias("action"), *MATCH_KEY, "impressions", "clicks"),
+        tombstoned=rows.where("_w is null and _gone").select(*REPORT_COLUMNS),
+    )
+
+
 def owned_report(report: DataFrame, owned: str = OWNED_PROVIDER) -> DataFrame:
     return report.where(is_owned(F.col("provider"), owned))
 

@@ -12,27 +12,31 @@ only the last occurrence is computed.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightledger.functions.columns import flight_from_code
 from flightledger.operators.attribution import expected_delivery
-from flightledger.plans.refresh import RefreshResult, apply_refreshes, refresh_time
+from flightledger.operators.facts import by_placement_day
+from flightledger.operators.reconcile import meet_writes, merge_met
+from flightledger.plans.refresh import RefreshResult, apply_refreshes, refresh_time, repeated_key_refreshes
 from flightledger.session import cut_lineage
-from flightledger.plans.scope import codes_of_flights, scope_to_codes, scope_to_imports
+from flightledger.plans.scope import codes_of_flights, flights_of_several_codes, scope_to_codes, scope_to_imports
 from flightledger.sources.schemas import MATCH_KEY
 from flightledger.sources.tables import DeliveryInputs
 
 
 def last_requests(requests: DataFrame) -> DataFrame:
-    """The last occurrence of each ``(processing_id_type, processing_id)``.
+    """The last occurrence of each ``(processing_id_type, processing_id)``, with the place of its ``_first``.
 
     ``requests`` holds ``sequence_number``, ``processing_id_type``,
     ``processing_id`` and ``_at`` (the refresh time that applies it).
     """
     return requests.groupBy("processing_id_type", "processing_id").agg(
-        F.max("sequence_number").alias("_seq"), F.max_by("_at", "sequence_number").alias("_at")
+        F.max("sequence_number").alias("_seq"), F.max_by("_at", "sequence_number").alias("_at"),
+        F.min("sequence_number").alias("_first"),
     )
 
 
@@ -67,6 +71,62 @@ def request_effects(inputs: DeliveryInputs, requests: DataFrame) -> tuple[DataFr
     return writes, deletes
 
 
+def all_request_effects(inputs: DeliveryInputs, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`request_effects` for requests that reach most of the report, with each write's ``_first`` occurrence.
+
+    Expected rows are computed once, per import, for all delivery. Import
+    requests write them as they are, line-item and flight requests write their
+    sums over all imports. A few requests are cheaper with scopes of their own.
+    """
+    kind, pid = F.col("processing_id_type"), F.col("processing_id")
+    last = cut_lineage(last_requests(requests))
+    tags = ["_seq", "_at", "_first"]
+    li = last.where(kind == "li_code").select(pid.alias("li_code"), *tags)
+    fl = last.where(kind == "flight_id").select(pid.alias("flight_id"), *tags)
+    im = last.where(kind == "import_id").select(pid.try_cast("bigint").alias("import_record_id"), *tags)
+
+    facts = by_placement_day(inputs.raw_delivery)
+    by_import = cut_lineage(expected_delivery(inputs.with_(raw_delivery=facts), by_import=True))
+    by_code = by_import.groupBy("li_code", *MATCH_KEY).agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
+    )
+    codes = inputs.placement_maps.select("li_code").distinct().withColumn("flight_id", flight_from_code(F.col("li_code")))
+    asked = li.unionByName(codes.join(fl, "flight_id").select("li_code", *tags))
+    cols = [*MATCH_KEY, "impressions", "clicks", *tags]
+    writes = by_code.join(asked, "li_code").select(*cols).unionByName(by_import.join(im, "import_record_id").select(*cols))
+    deletes = li.withColumn("flight_id", flight_from_code(F.col("li_code"))).select("flight_id", "_seq", "_at")
+    return writes, deletes.unionByName(fl.select("flight_id", "_seq", "_at"))
+
+
+@dataclass(frozen=True)
+class AppliedBatch:
+    """A whole batch applied, with the stored frames that tell what each request did."""
+
+    result: RefreshResult
+    # The requests with their ``position`` in the order, which ``_seq`` and ``_first`` of the other frames mean.
+    requests: DataFrame
+    met: DataFrame
+    rejected: DataFrame
+
+
+def apply_all_requests(inputs: DeliveryInputs, report: DataFrame, requests: DataFrame) -> AppliedBatch:
+    """Apply requests that reach most of the report; a few are cheaper with :func:`apply_requests`.
+
+    Writes and owned rows meet once, in a stored frame that the report, the
+    changes and any log read. Writes carry their request's position, which is
+    much shorter than its sequence number.
+    """
+    requests = cut_lineage(requests.orderBy("sequence_number").withColumn("position", F.monotonically_increasing_id()))
+    writes, deletes = all_request_effects(inputs, requests.withColumn("sequence_number", F.col("position")))
+    writes = cut_lineage(writes)
+    shared = writes.join(flights_of_several_codes(inputs.placement_maps), "flight_id", "left_semi")
+    rejected = cut_lineage(repeated_key_refreshes(shared))
+    met = cut_lineage(meet_writes(report, writes.join(rejected, "_seq", "left_anti")))
+    merge = merge_met(report, met, deletes.join(rejected, "_seq", "left_anti"))
+    named = requests.select(F.col("position").alias("_seq"), "sequence_number").join(rejected, "_seq", "left_semi")
+    return AppliedBatch(RefreshResult(merge, named.select(F.col("sequence_number").alias("_seq"))), requests, met, rejected)
+
+
 def apply_requests(
     inputs: DeliveryInputs, report: DataFrame, requests: DataFrame, at: Column | None = None
 ) -> RefreshResult:

@@ -11,26 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightledger.functions.columns import flight_from_code, null_safe_match
-from flightledger.operators.reconcile import owned_report
-from flightledger.plans.batch import request_effects
-from flightledger.plans.refresh import RefreshResult, merge_accepted, repeated_key_refreshes
+from flightledger.functions.columns import flight_from_code
+from flightledger.plans.batch import apply_all_requests
+from flightledger.plans.refresh import RefreshResult
 from flightledger.session import cut_lineage
-from flightledger.sources.schemas import MATCH_KEY
 from flightledger.sources.tables import DeliveryInputs
 
 
-def _rows_of_flights(owned: DataFrame, keys: DataFrame, requests: DataFrame) -> DataFrame:
+def _rows_of_flights(met: DataFrame, requests: DataFrame) -> DataFrame:
     """Per tombstoning request, how many owned rows its flight has when the request comes."""
-    start = owned.groupBy("flight_id").agg(F.sum("held").alias("growth")).select("flight_id", F.lit("").alias("at"), "growth", F.lit(True).alias("written"))
-    later = keys.groupBy("flight_id", F.col("first_write").alias("at")).agg(F.sum(1 - F.col("held")).alias("growth")).withColumn("written", F.lit(True))
+    start = F.col("_seq").isNull()
+    # A written key has one row from its first write on, whatever it had before.
+    rows = met.where(start | (F.col("_seq") == F.col("_w"))).select(
+        "flight_id", F.when(~start, F.col("_first_write")).alias("at"), F.when(start, 1).otherwise(1 - F.col("_held")).alias("growth")
+    )
+    known = rows.groupBy("flight_id", "at").agg(F.sum("growth").alias("growth")).withColumn("written", F.lit(True))
     asked = requests.where("flight_id is not null").select(
-        "flight_id", F.col("sequence_number").alias("at"), F.lit(0).cast("long").alias("growth"), F.lit(False).alias("written")
+        "flight_id", F.col("position").alias("at"), F.lit(0).cast("long").alias("growth"), F.lit(False).alias("written")
     )
-    # A request comes before the rows that it writes itself.
-    order = Window.partitionBy("flight_id").orderBy("at", "written").rowsBetween(Window.unboundedPreceding, 0)
-    events = start.unionByName(later).unionByName(asked).withColumn("flight_rows", F.sum("growth").over(order))
-    return events.where("not written").select(F.col("at").alias("sequence_number"), "flight_rows")
+    # The starting rows come first; a request comes before the rows that it writes itself.
+    order = Window.partitionBy("flight_id").orderBy(F.col("at").asc_nulls_first(), "written").rowsBetween(Window.unboundedPreceding, 0)
+    events = known.unionByName(asked).withColumn("flight_rows", F.sum("growth").over(order))
+    return events.where("not written").select(F.col("at").alias("position"), "flight_rows")
 
 
 def refresh_outcomes(inputs: DeliveryInputs, report: DataFrame, requests: DataFrame) -> tuple[DataFrame, RefreshResult]:
@@ -39,36 +41,26 @@ def refresh_outcomes(inputs: DeliveryInputs, report: DataFrame, requests: DataFr
     ``requests`` holds ``sequence_number`` (unique), ``processing_id_type``,
     ``processing_id`` and ``_at``. They apply in ascending sequence number.
     """
-    requests = cut_lineage(requests)
-    writes, deletes = request_effects(inputs, requests)
-    writes = cut_lineage(writes)
+    batch = apply_all_requests(inputs, report, requests)
+    met, rejected = batch.met, batch.rejected
     kind, target = F.col("processing_id_type"), F.col("processing_id")
     same = Window.partitionBy("processing_id_type", "processing_id")
-    # Writes carry the sequence number of the last of equal requests.
-    log = cut_lineage(requests.select(
-        "sequence_number", "processing_id_type", "processing_id",
+    # Writes carry the position of the last of equal requests.
+    log = cut_lineage(batch.requests.select(
+        "sequence_number", "processing_id_type", "processing_id", "position",
         F.when(kind == "li_code", flight_from_code(target)).when(kind == "flight_id", target).alias("flight_id"),
-        F.min("sequence_number").over(same).alias("first"), F.max("sequence_number").over(same).alias("_seq"),
+        F.min("position").over(same).alias("first"), F.max("position").over(same).alias("_seq"),
     ))
-    rejected = repeated_key_refreshes(writes)
-    firsts = log.where("sequence_number = first").select("_seq", "first")
-    accepted = writes.join(rejected, "_seq", "left_anti").join(firsts, "_seq").select(*MATCH_KEY, "_seq", "first")
-    owned = owned_report(report).groupBy(*MATCH_KEY).agg(F.count("*").alias("held"))
-    written = accepted.groupBy(*MATCH_KEY).agg(F.min("first").alias("first_write"))
-    w, o = written.alias("w"), owned.alias("o")
-    keys = cut_lineage(w.join(o, null_safe_match(w, o, MATCH_KEY), "left").select("w.*", F.coalesce("o.held", F.lit(0)).alias("held")))
-
-    a, k = accepted.alias("a"), keys.alias("k")
-    found = F.when(F.col("k.first_write") < F.col("a.first"), 1).otherwise(F.col("k.held"))
-    effects = a.join(k, null_safe_match(a, k, MATCH_KEY)).select("a._seq", found.alias("found")).groupBy("_seq").agg(
+    found = F.when(F.col("_first_write") < F.col("_first"), 1).otherwise(F.col("_held"))
+    effects = met.where("_seq is not null").select("_seq", found.alias("found")).groupBy("_seq").agg(
         F.count("*").alias("rows"), F.count_if(F.col("found") == 0).alias("new_rows"), F.sum("found").alias("matched")
     )
-    once = F.col("sequence_number") == F.col("first")
+    once = F.col("position") == F.col("first")
     count = lambda name: F.coalesce(name, F.lit(0))
     outcomes = (
         log.join(effects, "_seq", "left")
         .join(rejected.withColumn("rejected", F.lit(True)), "_seq", "left")
-        .join(_rows_of_flights(owned, keys, log), "sequence_number", "left")
+        .join(_rows_of_flights(met, log), "position", "left")
         .withColumn("inserted_rows", F.when(once, count("new_rows")).otherwise(0))
         .withColumn("replaced_rows", count("rows") - F.col("inserted_rows"))
         .withColumn("tombstoned_rows", F.when(
@@ -82,4 +74,4 @@ def refresh_outcomes(inputs: DeliveryInputs, report: DataFrame, requests: DataFr
         "sequence_number", "processing_id_type", "processing_id", outcome.alias("outcome"),
         *[F.col(c).cast("long").alias(c) for c in ("inserted_rows", "replaced_rows", "tombstoned_rows")],
     )
-    return outcomes, merge_accepted(report, writes, deletes)
+    return outcomes, batch.result

@@ -77,6 +77,12 @@ def codes_of_flights(maps: DataFrame, flights: DataFrame) -> DataFrame:
     return m.join(flights.select("flight_id").distinct(), "flight_id", "left_semi").select("li_code")
 
 
+def flights_of_several_codes(maps: DataFrame) -> DataFrame:
+    """Flights that more than one code carries; only their refreshes can repeat a report key."""
+    codes = maps.select("li_code").distinct().groupBy(flight_from_code(F.col("li_code")).alias("flight_id"))
+    return codes.agg(F.count("*").alias("codes")).where("codes > 1").select("flight_id")
+
+
 def scope_to_import(inputs: DeliveryInputs, import_record_id: int) -> DeliveryInputs:
     ids = inputs.raw_delivery.sparkSession.range(1).select(F.lit(import_record_id).cast("bigint").alias("import_record_id"))
     return scope_to_imports(inputs, ids)

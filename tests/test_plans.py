@@ -9,8 +9,11 @@ from oracle import data_dir
 
 from flightledger import jobs
 from flightledger.operators import attribution
+from flightledger.plans.outcomes import refresh_outcomes
+from flightledger.plans.refresh import refresh_time
 from flightledger.plans.scope import scope_to_line_item
 from flightledger.sources.tables import load_inputs
+import seed as S
 
 
 def _plan(df) -> str:
@@ -84,3 +87,12 @@ def test_line_item_filter_reaches_the_mapping_scan(spark, root):
     plan = _plan(df)
     scans = [line for line in plan.splitlines() if "placement_maps.parquet" in line]
     assert scans and all(re.search(r"PushedFilters: \[[^\]]*EqualTo\(li_code,LI-999001\)", line) for line in scans)
+
+
+def test_writes_of_a_batch_meet_the_report_once(spark):
+    schema = "sequence_number string, processing_id_type string, processing_id string"
+    requests = spark.createDataFrame([("1", "li_code", "LI-4400017"), ("2", "import_id", "1")], schema)
+    log, result = refresh_outcomes(S.inputs(spark), S.report(spark, S.golden()), requests.withColumn("_at", refresh_time()))
+    for df in (log, result.report, result.merge.changes(), result.rejected):
+        by_key = [line for line in _plan(df).splitlines() if re.search(r"(Exchange|Join|Aggregate|Window)\b.*creative_id", line)]
+        assert not by_key

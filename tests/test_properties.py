@@ -61,3 +61,5 @@ def test_batch_equals_requests_applied_singly(spark, reqs):
     )
     together = batch.apply_requests(inputs, _start(spark), table, refresh_time(AT)).report
     assert _rows(together) == _rows(report)
+    whole = batch.apply_all_requests(inputs, _start(spark), table.withColumn("_at", refresh_time(AT))).result.report
+    assert _rows(whole) == _rows(report)
